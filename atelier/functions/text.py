@@ -86,3 +86,15 @@ def title_label(title) -> Column:
     t = col_(title)
     inner = F.regexp_extract(t, "^.(.*)_", 1)
     return F.translate(inner, "_", " ")
+
+
+def utc_datetime_text(seconds) -> Column:
+    """Epoch seconds as 'yyyy-MM-dd HH:mm:ss' in UTC, whatever the session time zone."""
+    s = col_(seconds)
+    day = F.floor(s / 86400)
+    sec = s - day * 86400
+    clock = F.format_string("%02d:%02d:%02d", (sec / 3600).cast("int"),
+                            ((sec % 3600) / 60).cast("int"), (sec % 60).cast("int"))
+    return F.when(s.isNotNull(),
+                  F.concat(F.date_format(F.date_from_unix_date(day.cast("int")), "yyyy-MM-dd"),
+                           F.lit(" "), clock))

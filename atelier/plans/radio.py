@@ -321,8 +321,7 @@ def weighted_kmeans(spark: SparkSession, root: str, k: int = STATION_CLUSTERS) -
               .select("bsid", F.array("bs_lat", "bs_lng").alias("vec"), "w").persist())
     start = [list(r["vec"]) for r in points.orderBy("bsid", "vec").limit(k).collect()]
     centres, _ = CL.lloyd(points, "vec", start, weight_col="w")
-    assigned = points.select("bsid", "w", CL.assign_expr(F.col("vec"), centres).alias("a")) \
-        .select("bsid", "w", F.col("a.cluster").alias("cluster"), F.col("a.sq_dist").alias("sq_dist"))
+    assigned = CL.assign_clusters(points, "vec", centres)
     return CL.relabel_by_size(assigned, weight=F.col("w")).select("bsid", "cluster", "sq_dist")
 
 

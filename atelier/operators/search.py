@@ -97,6 +97,15 @@ def link_graph(webpages: DataFrame, responses: DataFrame) -> DataFrame:
     return mapped.join(targets, "dst", "left_semi").select("src", "dst")
 
 
+ROWS_PER_PARTITION = 500_000
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def _latest_round(spark: SparkSession, state_dir: str) -> int:
     """Highest round whose state was completely written, or 0."""
     jvm = spark.sparkContext._jvm
@@ -115,7 +124,7 @@ def _latest_round(spark: SparkSession, state_dir: str) -> int:
 
 
 def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, state_dir: str,
-             rounds: int = 50, teleport: float = 0.15, save_every: int = 5) -> DataFrame:
+             rounds: int = 50, teleport: float = 0.15) -> DataFrame:
     """(url, rank) after `rounds` rounds of PageRank.
 
     Scores start at 1/n.  Each round a page with links sends (1 - teleport)
@@ -123,62 +132,58 @@ def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, state_dir:
     teleport share of every score and the linked share of pages without
     links are spread equally over all n pages, so scores keep summing to 1.
 
-    Edge weights are grouped per (src, dst) and hash-partitioned by src once,
-    so each round shuffles only the per-target contributions (after a
-    map-side partial sum).  The spread is one scalar per round, computed by
-    the aggregate that also materializes the round's cached state.  Each
-    round's plan refers to the previous state once, so plans grow linearly
-    until the state is written.  State is written to
-    `state_dir/round=N` every `save_every` rounds; a rerun with the same
-    folder resumes from the last complete round.
+    The spread mass is routed like any other: every page sends its teleport
+    share, and a page without links its whole linked share, to a sink whose
+    key is NULL.  One grouped sum per round then yields every page's inflow
+    and the sink's total, and a page's rank is its inflow plus the sink total
+    over n.  Routes are hash-partitioned by source once and cached; each
+    round shuffles only per-target partial sums.  Every round's inflows are
+    written to `state_dir/round=N`, which keeps plans one round deep and is
+    the restart point: a rerun with the same folder resumes from the last
+    complete round.
     """
-    parts = max(spark.sparkContext.defaultParallelism, 1)
     urls = nodes.select("url").distinct()
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = (edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
-                .join(out_deg, "src")
-                .select("src", "dst", ((1.0 - teleport) * F.col("mult") / F.col("deg")).alias("w"),
-                        F.lit(None).cast("boolean").alias("self_linked")))
+    linked = (edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
+              .join(out_deg, "src")
+              .select("src", "dst", ((1.0 - teleport) * F.col("mult") / F.col("deg")).alias("w")))
     flags = (urls.join(out_deg.select(F.col("src").alias("url"), F.lit(True).alias("has")), "url", "left")
-             .select("url", F.col("has").isNotNull().alias("linked")))
-    # Every page also sends 0 to itself, so each round's aggregate yields a
-    # row for every page and carries its "has links" flag along.
-    self_rows = flags.select(F.col("url").alias("src"), F.col("url").alias("dst"),
-                             F.lit(0.0).alias("w"), F.col("linked").alias("self_linked"))
-    routes = weighted.unionByName(self_rows).repartition(parts, "src").persist()
+             .select(F.col("url").alias("src"), F.col("has").isNotNull().alias("has_links")))
+    sink = F.lit(None).cast("string")
+    # Every page keeps a row (weight 0 to itself) and sends its teleport
+    # share, plus its linked share when it has no links, to the sink.
+    to_self = flags.select("src", F.col("src").alias("dst"), F.lit(0.0).alias("w"))
+    to_sink = flags.select("src", sink.alias("dst"),
+                           F.when(F.col("has_links"), F.lit(teleport)).otherwise(F.lit(1.0)).alias("w"))
     n = flags.count()
+    n_routes = edges.count() + 2 * n
+    parts = max(1, -(-n_routes // ROWS_PER_PARTITION))
+    routes = linked.unionByName(to_self).unionByName(to_sink).repartition(parts, "src").persist()
+
+    def ranks(state: DataFrame) -> DataFrame:
+        sink_row = state.where(F.col("url").isNull()).select("inflow").first()
+        spread = (sink_row["inflow"] if sink_row else 0.0) / n
+        return state.where(F.col("url").isNotNull()).select("url", (F.col("inflow") + F.lit(spread)).alias("rank"))
 
     start = _latest_round(spark, state_dir)
     if start > 0:
         state = spark.read.parquet(f"{state_dir}/round={start}")
     else:
-        state = flags.select("url", "linked", F.lit(1.0 / n).alias("rank"))
-    cached = []
+        state = urls.select("url", F.lit(1.0 / n).alias("inflow"))
+    written = []
     for r in range(start + 1, rounds + 1):
-        stats = state.agg(F.sum("rank").alias("total"),
-                          F.sum(F.when(~F.col("linked"), F.col("rank")).otherwise(0.0))
-                          .alias("dangling")).first()
-        # `state` is now materialized; older cached rounds are no longer read.
-        for old in cached[:-1]:
-            old.unpersist()
-        cached = cached[-1:]
-        spread = (teleport * (stats["total"] or 0.0) + (1.0 - teleport) * (stats["dangling"] or 0.0)) / n
-        nxt = (routes.join(state.select(F.col("url").alias("src"), "rank"), "src")
-               .groupBy("dst")
-               .agg((F.sum(F.col("w") * F.col("rank")) + F.lit(spread)).alias("rank"),
-                    F.max("self_linked").alias("linked"))
-               .select(F.col("dst").alias("url"), "linked", "rank"))
-        if r % save_every == 0 or r == rounds:
-            nxt.write.mode("overwrite").parquet(f"{state_dir}/round={r}")
-            nxt = spark.read.parquet(f"{state_dir}/round={r}")
-        else:
-            nxt = nxt.persist()
-            cached.append(nxt)
-        state = nxt
+        current = ranks(state).select(F.col("url").alias("src"), "rank").repartition(parts, "src")
+        nxt = (routes.join(current, "src").groupBy("dst")
+               .agg(F.sum(F.col("w") * F.col("rank")).alias("inflow"))
+               .select(F.col("dst").alias("url"), "inflow"))
+        path = f"{state_dir}/round={r}"
+        nxt.write.mode("overwrite").parquet(path)
+        written.append(path)
+        if len(written) > 2:
+            _remove(spark, written.pop(0))
+        state = spark.read.parquet(path)
     routes.unpersist()
-    for old in cached[:-1]:
-        old.unpersist()
-    return state.select("url", "rank")
+    return ranks(state)
 
 
 def link_distance(spark: SparkSession, pages: DataFrame, edges: DataFrame,

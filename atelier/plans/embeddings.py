@@ -33,13 +33,14 @@ GD_L2 = 0.01
 
 
 def embeddings(spark: SparkSession, root: str) -> DataFrame:
-    emb = read_table(spark, root, "embeddings")
+    emb = read_table(spark, root, "embeddings").where(F.col("embedding").isNotNull())
     return emb.select("vec_id", F.transform("embedding", lambda x: x.cast("double")).alias("vec"), "label")
 
 
 def _split(df: DataFrame):
+    """Even ids with a label train; odd ids test."""
     even = F.col("vec_id") % 2 == 0
-    return df.where(even), df.where(~even)
+    return df.where(even & F.col("label").isNotNull()), df.where(~even)
 
 
 def polynomial_features(spark: SparkSession, root: str) -> DataFrame:
@@ -54,7 +55,7 @@ SELECT vec_id, [CAST(embedding[1] AS DOUBLE), CAST(embedding[2] AS DOUBLE),
                 CAST(embedding[1] AS DOUBLE) * CAST(embedding[1] AS DOUBLE),
                 CAST(embedding[1] AS DOUBLE) * CAST(embedding[2] AS DOUBLE),
                 CAST(embedding[2] AS DOUBLE) * CAST(embedding[2] AS DOUBLE)] AS features
-FROM embeddings
+FROM embeddings WHERE embedding IS NOT NULL
 """
 
 
@@ -235,7 +236,7 @@ def gradient_descent_classifier(spark: SparkSession, root: str, iterations: int
     Target +1 for even labels, -1 otherwise; x carries a leading 1.  Each
     iteration is one distributed pass summing the hinge subgradient and loss.
     """
-    e = embeddings(spark, root).select(
+    e = embeddings(spark, root).where(F.col("label").isNotNull()).select(
         F.concat(F.array(F.lit(1.0)), F.col("vec")).alias("vec"),
         F.when(F.col("label") % 2 == 0, 1.0).otherwise(-1.0).alias("y")).persist()
     d = LA.dim_of(e, "vec")

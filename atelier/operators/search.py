@@ -101,6 +101,7 @@ ROWS_PER_PARTITION = 500_000
 
 
 def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library wrote earlier in the same run."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

@@ -369,3 +369,80 @@ def standardize_embeddings(spark: SparkSession, root: str) -> DataFrame:
     z = F.zip_with(F.zip_with(F.col("vec"), m, lambda x, mu: x - mu), s,
                    lambda c, sdv: F.when(sdv > 0, c / sdv).otherwise(F.lit(0.0)))
     return e.select("vec_id", z.alias("embedding"))
+
+
+def _mllib_frame(df: DataFrame, label_index: dict) -> DataFrame:
+    from pyspark.ml.functions import array_to_vector
+    mapping = F.create_map(*[x for k, v in label_index.items() for x in (F.lit(k), F.lit(float(v)))])
+    return df.select("vec_id", array_to_vector("vec").alias("features"),
+                     mapping[F.col("label")].alias("y"))
+
+
+def embedding_classifiers(spark: SparkSession, root: str, mlp_epochs: int = 150) -> DataFrame:
+    """Predictions on odd rows of four classifiers fitted on even rows:
+    multinomial L2 logistic regression, one-vs-rest linear SVM, a Gini tree of
+    depth 10 and a ReLU network (20, 10) trained by full-batch Adam."""
+    from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression,
+                                           OneVsRest)
+    from atelier.operators import neural as NN
+
+    train, test = _split(embeddings(spark, root))
+    labels = sorted(r["label"] for r in train.select("label").distinct().collect())
+    index = {c: i for i, c in enumerate(labels)}
+    back = F.create_map(*[x for c, i in index.items() for x in (F.lit(float(i)), F.lit(int(c)))])
+    tr = _mllib_frame(train, index).persist()
+    te = _mllib_frame(test.withColumn("label", F.lit(labels[0])), index)
+    models = {
+        "logistic_regression": LogisticRegression(featuresCol="features", labelCol="y", regParam=0.01,
+                                                  family="multinomial", maxIter=100),
+        "linear_svm": OneVsRest(classifier=LinearSVC(regParam=0.01, maxIter=50), featuresCol="features",
+                                labelCol="y"),
+        "decision_tree": DecisionTreeClassifier(featuresCol="features", labelCol="y", maxDepth=10,
+                                                impurity="gini", seed=1),
+    }
+    parts = []
+    for name, est in models.items():
+        pred = est.fit(tr).transform(te)
+        parts.append(pred.select(F.lit(name).alias("model"), "vec_id",
+                                 back[F.col("prediction")].cast("int").alias("prediction")))
+    d = LA.dim_of(train, "vec")
+    data = train.select("vec", F.col("label")).persist()
+    params, _ = NN.train(data, "vec", lambda pdf: pdf["label"].map(index).to_numpy(), [d, 20, 10, len(labels)],
+                         ["relu", "relu", "linear"], "softmax", epochs=mlp_epochs, lr=0.01, seed=1)
+    classes = np.array(labels)
+    scored = LA.apply_rows(test, "vec", lambda X: classes[NN.predict(X, params, ["relu", "relu", "linear"])
+                                                          .argmax(axis=1)].astype(np.float64), "p",
+                           vector_out=False)
+    parts.append(scored.select(F.lit("neural_network").alias("model"), "vec_id",
+                               F.col("p").cast("int").alias("prediction")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def model_selection_curves(spark: SparkSession, root: str, max_k: int = 15, splits: int = 5) -> DataFrame:
+    """Validation curve of k-NN accuracy for k = 1..max_k (one neighbour
+    search at max_k, prefixes for smaller k) and a learning curve of a depth-10
+    decision tree over nested hash samples of the training rows."""
+    from pyspark.ml.classification import DecisionTreeClassifier
+
+    nb = neighbour_labels(spark, root, max_k).persist()
+    rows = []
+    for k in range(1, max_k + 1):
+        acc = majority_vote(nb, k).agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
+        rows.append(("validation", float(k), float(acc), 0.0))
+    train, test = _split(embeddings(spark, root))
+    labels = sorted(r["label"] for r in train.select("label").distinct().collect())
+    index = {c: i for i, c in enumerate(labels)}
+    tr = _mllib_frame(train, index).persist()
+    te = _mllib_frame(test.where(F.col("label").isin(*labels)), index).persist()
+    for frac in (0.1, 0.25, 0.5, 0.75, 1.0):
+        scores = []
+        for s in range(splits):
+            sample = tr.where(split_subset(1000 + s, F.col("vec_id"), frac)) if frac < 1 else tr
+            model = DecisionTreeClassifier(featuresCol="features", labelCol="y", maxDepth=10, seed=s).fit(sample)
+            scores.append(model.transform(te).agg(F.avg((F.col("prediction") == F.col("y")).cast("double"))).first()[0])
+        mean = float(np.mean(scores))
+        rows.append(("learning", frac, mean, float(np.std(scores))))
+    return spark.createDataFrame(rows, "curve string, param double, mean double, std double")

@@ -381,3 +381,37 @@ SELECT -160.0 + floor((rssi + 160.0) / 5.0) * 5.0 AS bin_lower, count(*) AS tota
        count(*) FILTER (WHERE bsid IN (SELECT bsid FROM top) AND time_ux BETWEEN t.lo AND t.mid) AS selected
 FROM receptions, t WHERE rssi IS NOT NULL GROUP BY 1
 """
+
+
+def position_mlp_regressor(spark: SparkSession, root: str, epochs: int = 150) -> DataFrame:
+    """Network 40 ReLU, 20 ReLU, 10 sigmoid, 2 linear from fingerprints to
+    (lat, lng), trained by full-batch Adam on the per-row haversine loss with
+    L1 and L2 activity penalties; held-out messages are predicted.
+
+    Signals are encoded as (rssi + 160) / 100 for heard stations and 0 for
+    the others; outputs are scaled by the training positions' mean and spread.
+    """
+    import numpy as np
+    from atelier.operators import linalg as LA
+    from atelier.operators import neural as NN
+
+    receptions, positions = _receptions(spark, root), _positions(spark, root)
+    truth = true_positions(positions)
+    vectors = fingerprint_vectors(receptions).join(truth, "messid")
+    encoded = vectors.select("messid", "lat", "lng",
+                             F.transform("vec", lambda v: F.when(v != 0, (v + 160.0) / 100.0).otherwise(0.0))
+                             .alias("x")).persist()
+    train, test = _holdout(encoded)
+    train = train.persist()
+    stats = train.agg(F.avg("lat").alias("ml"), F.stddev_pop("lat").alias("sl"),
+                      F.avg("lng").alias("mg"), F.stddev_pop("lng").alias("sg")).first()
+    mu = np.array([stats["ml"], stats["mg"]])
+    sd = np.array([stats["sl"] or 1.0, stats["sg"] or 1.0])
+    d = LA.dim_of(train, "x")
+    acts = ["relu", "relu", "sigmoid", "linear"]
+    params, history = NN.train(train, "x", lambda pdf: pdf[["lat", "lng"]].to_numpy(dtype=np.float64),
+                               [d, 40, 20, 10, 2], acts, "haversine", epochs=epochs, lr=0.01,
+                               penalties=(1e-6, 1e-6), scale=(mu, sd), seed=3)
+    scored = LA.apply_rows(test, "x", lambda X: mu + sd * NN.predict(X, params, acts), "p")
+    return scored.select("messid", F.col("p")[0].alias("pred_lat"), F.col("p")[1].alias("pred_lng"),
+                         haversine_m(F.col("lat"), F.col("lng"), F.col("p")[0], F.col("p")[1]).alias("error_m"))

@@ -446,3 +446,38 @@ def model_selection_curves(spark: SparkSession, root: str, max_k: int = 15, spli
         mean = float(np.mean(scores))
         rows.append(("learning", frac, mean, float(np.std(scores))))
     return spark.createDataFrame(rows, "curve string, param double, mean double, std double")
+
+
+MIXTURE_COMPONENTS = 10
+MIXTURE_RESTARTS = 3
+
+
+def gaussian_mixtures(spark: SparkSession, root: str, k: int = MIXTURE_COMPONENTS,
+                      restarts: int = MIXTURE_RESTARTS) -> DataFrame:
+    """Full-covariance and diagonal Gaussian mixtures by EM; each keeps the
+    restart of greatest likelihood.  Restarts start from k rows chosen by a
+    hash of the restart number and vec_id.  Rows get the most probable
+    component and its probability."""
+    from atelier.operators import mixture as MX
+
+    e = embeddings(spark, root).select("vec_id", "vec").persist()
+    parts = []
+    for model, diagonal in (("full", False), ("diagonal", True)):
+        best = None
+        for s in range(restarts):
+            key = F.md5(F.concat(F.lit(f"{s}:"), F.col("vec_id").cast("string")))
+            start = np.array([r["vec"] for r in e.orderBy(key).limit(k).collect()])
+            fitted = MX.fit(e, "vec", start, diagonal)
+            if best is None or fitted[3][-1] > best[3][-1]:
+                best = fitted
+        w, m, c, _ = best
+
+        def label(X, w=w, m=m, c=c, diagonal=diagonal):
+            logr, _ = MX.log_responsibilities(X, w, m, c, diagonal)
+            return np.column_stack([logr.argmax(axis=1), np.exp(logr.max(axis=1))])
+
+        scored = LA.apply_rows(e, "vec", label, "a")
+        parts.append(scored.select(F.lit(model).alias("model"), "vec_id",
+                                   F.col("a")[0].cast("int").alias("cluster"),
+                                   F.col("a")[1].alias("probability")))
+    return parts[0].unionByName(parts[1])

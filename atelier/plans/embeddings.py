@@ -481,3 +481,47 @@ def gaussian_mixtures(spark: SparkSession, root: str, k: int = MIXTURE_COMPONENT
                                    F.col("a")[0].cast("int").alias("cluster"),
                                    F.col("a")[1].alias("probability")))
     return parts[0].unionByName(parts[1])
+
+
+WARD_CLUSTERS = 10
+
+
+def ward_linkage(spark: SparkSession, root: str, k: int = WARD_CLUSTERS) -> DataFrame:
+    """Ward hierarchy of the embeddings, cut into k clusters numbered by size
+    (ties by least vec_id), with the height of the last merge applied."""
+    from atelier.operators import hierarchy as HC
+    from atelier.session import work_dir
+
+    points = embeddings(spark, root).select(F.col("vec_id").alias("cid"), "vec").persist()
+    merges = HC.ward_merges(spark, points, work_dir(spark, "ward"))
+    labels, height = HC.cut(spark, points, merges, k)
+    labelled = labels.select(F.col("cid").alias("vec_id"), F.col("root").alias("cluster"))
+    return (CL.relabel_by_size(labelled, tie_col="vec_id")
+            .select("vec_id", "cluster", F.lit(height).cast("double").alias("cut_height")))
+
+
+SUGGESTED_CUTS = 3
+
+
+def suggest_cuts(spark: SparkSession, root: str, count: int = SUGGESTED_CUTS) -> DataFrame:
+    """Cut heights for the Ward hierarchy of the embeddings: merge heights,
+    weighted by merged size, are clustered into count + 1 groups by weighted
+    k-means; cuts lie midway between neighbouring group centres, and each
+    cut's cluster count is 1 plus the number of merges above it."""
+    from atelier.operators import hierarchy as HC
+    from atelier.session import work_dir
+
+    points = embeddings(spark, root).select(F.col("vec_id").alias("cid"), "vec").persist()
+    merges = HC.ward_merges(spark, points, work_dir(spark, "ward")).persist()
+    heights = merges.select(F.array("height").alias("vec"), F.col("size").cast("double").alias("w"))
+    qs = merges.agg(F.percentile_approx("height", [(i + 0.5) / (count + 1) for i in range(count + 1)], 10000)
+                    .alias("q")).first()["q"]
+    start = [[float(q) + 1e-12 * i] for i, q in enumerate(qs)]
+    centres, _ = CL.lloyd(heights, "vec", start, weight_col="w")
+    c = sorted(x[0] for x in centres)
+    cuts = [(c[i] + c[i + 1]) / 2 for i in range(len(c) - 1)]
+    cut_df = spark.createDataFrame([(i + 1, float(h)) for i, h in enumerate(sorted(cuts, reverse=True))],
+                                   "cut int, height double")
+    above = cut_df.join(merges.select(F.col("height").alias("mh")), F.col("mh") > F.col("height"), "left")
+    return (above.groupBy("cut", "height").agg((F.count("mh") + 1).alias("n_clusters"))
+            .orderBy("cut"))

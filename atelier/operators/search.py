@@ -9,6 +9,7 @@ rounds, which both cuts the lineage and lets a stopped run resume.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,10 +39,15 @@ def inverse_document_frequency(index: DataFrame, n_pages: DataFrame) -> DataFram
 
 
 def search_index(webpages: DataFrame) -> DataFrame:
-    """(term, url, tf, idf) over the canonical pages of a crawl."""
+    """(term, url, tf, idf) over the canonical pages of a crawl.
+
+    The postings are persisted (memory, then disk) because both the term
+    frequencies and the document frequencies are computed from them, and the
+    HTML pass behind them should run once.
+    """
     pages = canonical_pages(webpages)
     text = extract_page_text(pages)
-    index = inverted_index(index_tokens(text))
+    index = inverted_index(index_tokens(text)).persist(StorageLevel.MEMORY_AND_DISK)
     n = pages.agg(F.count(F.lit(1)).cast("double").alias("n"))
     idf = inverse_document_frequency(index, n)
     return index.join(idf, "term").select("term", "url", "tf", "idf")

@@ -132,7 +132,7 @@ def crawl_report(webpages: DataFrame, responses: DataFrame) -> DataFrame:
     """Page, empty-page, response and no-redirect counts in one row."""
     pages = webpages.agg(
         F.count(F.lit(1)).alias("n_pages"),
-        F.count_if(F.col("content").isNull() | (F.trim("content") == "")).alias("n_empty"))
+        F.count_if(F.col("content").isNull() | F.col("content").rlike(r"^\s*$")).alias("n_empty"))
     resp = responses.agg(
         F.count(F.lit(1)).alias("n_responses"),
         F.count_if(F.col("query_url") == F.col("resp_url")).alias("n_no_redirect"))

@@ -83,8 +83,8 @@ def majority_vote(neighbours: DataFrame, k: int | None = None) -> DataFrame:
     the tied label whose nearest member is closest, then to the smaller label."""
     nb = neighbours if k is None else neighbours.where(F.col("rank") <= k)
     votes = nb.groupBy("vec_id", "label", "n_label").agg(F.count(F.lit(1)).alias("votes"),
-                                                          F.min("rank").alias("first"))
-    w = Window.partitionBy("vec_id").orderBy(F.desc("votes"), F.asc("first"), F.asc("n_label"))
+                                                          F.min("distance").alias("nearest"))
+    w = Window.partitionBy("vec_id").orderBy(F.desc("votes"), F.asc("nearest"), F.asc("n_label"))
     return (votes.withColumn("r", F.row_number().over(w)).where(F.col("r") == 1)
             .select("vec_id", "label", F.col("n_label").alias("prediction")))
 

@@ -10,7 +10,7 @@ rounds, which both cuts the lineage and lets a stopped run resume.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from atelier.functions.text import index_terms
@@ -167,30 +167,39 @@ def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, state_dir:
     parts = max(1, -(-n_routes // ROWS_PER_PARTITION))
     routes = linked.unionByName(to_self).unionByName(to_sink).repartition(parts, "src").persist()
 
-    def ranks(state: DataFrame) -> DataFrame:
-        sink_row = state.where(F.col("url").isNull()).select("inflow").first()
-        spread = (sink_row["inflow"] if sink_row else 0.0) / n
-        return state.where(F.col("url").isNotNull()).select("url", (F.col("inflow") + F.lit(spread)).alias("rank"))
+    def sink_of(state: DataFrame) -> float:
+        row = state.where(F.col("url").isNull()).select("inflow").first()
+        return row["inflow"] if row else 0.0
+
+    def ranks(state: DataFrame, sink: float) -> DataFrame:
+        return state.where(F.col("url").isNotNull()).select("url", (F.col("inflow") + F.lit(sink / n)).alias("rank"))
 
     start = _latest_round(spark, state_dir)
     if start > 0:
         state = spark.read.parquet(f"{state_dir}/round={start}")
+        sink = sink_of(state)
     else:
         state = urls.select("url", F.lit(1.0 / n).alias("inflow"))
+        sink = 0.0
     written = []
     for r in range(start + 1, rounds + 1):
-        current = ranks(state).select(F.col("url").alias("src"), "rank").repartition(parts, "src")
+        current = ranks(state, sink).select(F.col("url").alias("src"), "rank").repartition(parts, "src")
         nxt = (routes.join(current, "src").groupBy("dst")
                .agg(F.sum(F.col("w") * F.col("rank")).alias("inflow"))
                .select(F.col("dst").alias("url"), "inflow"))
+        # The sink's total is observed while the round is written, so a round
+        # costs one Spark job.
+        seen = Observation(f"pagerank-round-{r}")
+        nxt = nxt.observe(seen, F.sum(F.when(F.col("url").isNull(), F.col("inflow"))).alias("sink"))
         path = f"{state_dir}/round={r}"
         nxt.write.mode("overwrite").parquet(path)
+        sink = seen.get.get("sink") or 0.0
         written.append(path)
         if len(written) > 2:
             _remove(spark, written.pop(0))
         state = spark.read.parquet(path)
     routes.unpersist()
-    return ranks(state)
+    return ranks(state, sink)
 
 
 def link_distance(spark: SparkSession, pages: DataFrame, edges: DataFrame,
@@ -217,9 +226,10 @@ def link_distance(spark: SparkSession, pages: DataFrame, edges: DataFrame,
                    .join(reached.select("url"), "url", "left_anti")
                    .select("url", F.lit(hop).cast("int").alias("hops")))
             path = f"{state_dir}/hop={hop}"
-            nxt.write.mode("overwrite").parquet(path)
+            seen = Observation(f"link-distance-hop-{hop}")
+            nxt.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
             frontier = spark.read.parquet(path)
-            if frontier.isEmpty():
+            if not seen.get.get("n"):
                 break
             reached = reached.unionByName(frontier)
             if hop % 5 == 0:

@@ -427,24 +427,36 @@ def model_selection_curves(spark: SparkSession, root: str, max_k: int = 15, spli
     decision tree over nested hash samples of the training rows."""
     from pyspark.ml.classification import DecisionTreeClassifier
 
-    nb = neighbour_labels(spark, root, max_k).persist()
-    rows = []
-    for k in range(1, max_k + 1):
-        acc = majority_vote(nb, k).agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
-        rows.append(("validation", float(k), float(acc), 0.0))
+    nb = neighbour_labels(spark, root, max_k)
+    # Every neighbour of rank r votes in the classifiers with k >= r, so one
+    # pass over the max_k neighbours scores every k.
+    per_k = nb.select("*", F.explode(F.sequence(F.col("rank"), F.lit(max_k))).alias("k"))
+    votes = per_k.groupBy("k", "vec_id", "label", "n_label").agg(F.count(F.lit(1)).alias("votes"),
+                                                                  F.min("distance").alias("nearest"))
+    w = Window.partitionBy("k", "vec_id").orderBy(F.desc("votes"), F.asc("nearest"), F.asc("n_label"))
+    best = votes.withColumn("r", F.row_number().over(w)).where(F.col("r") == 1)
+    acc = best.groupBy("k").agg(F.avg((F.col("label") == F.col("n_label")).cast("double")).alias("a")).collect()
+    rows = [("validation", float(r["k"]), float(r["a"]), 0.0) for r in sorted(acc, key=lambda r: r["k"])]
     train, test = _split(embeddings(spark, root))
     labels = sorted(r["label"] for r in train.select("label").distinct().collect())
     index = {c: i for i, c in enumerate(labels)}
     tr = _mllib_frame(train, index).persist()
     te = _mllib_frame(test.where(F.col("label").isin(*labels)), index).persist()
-    for frac in (0.1, 0.25, 0.5, 0.75, 1.0):
-        scores = []
-        for s in range(splits):
-            sample = tr.where(split_subset(1000 + s, F.col("vec_id"), frac)) if frac < 1 else tr
-            model = DecisionTreeClassifier(featuresCol="features", labelCol="y", maxDepth=10, seed=s).fit(sample)
-            scores.append(model.transform(te).agg(F.avg((F.col("prediction") == F.col("y")).cast("double"))).first()[0])
-        mean = float(np.mean(scores))
-        rows.append(("learning", frac, mean, float(np.std(scores))))
+    fractions = (0.1, 0.25, 0.5, 0.75, 1.0)
+
+    def score(task):
+        frac, s = task
+        sample = tr.where(split_subset(1000 + s, F.col("vec_id"), frac)) if frac < 1 else tr
+        model = DecisionTreeClassifier(featuresCol="features", labelCol="y", maxDepth=10, seed=s).fit(sample)
+        return frac, model.transform(te).agg(F.avg((F.col("prediction") == F.col("y")).cast("double"))).first()[0]
+
+    # Small, latency-bound fits: submitted from threads so Spark overlaps them.
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        results = list(pool.map(score, [(f, s) for f in fractions for s in range(splits)]))
+    for frac in fractions:
+        scores = [a for f, a in results if f == frac]
+        rows.append(("learning", frac, float(np.mean(scores)), float(np.std(scores))))
     return spark.createDataFrame(rows, "curve string, param double, mean double, std double")
 
 

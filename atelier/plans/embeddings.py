@@ -451,9 +451,8 @@ def model_selection_curves(spark: SparkSession, root: str, max_k: int = 15, spli
         return frac, model.transform(te).agg(F.avg((F.col("prediction") == F.col("y")).cast("double"))).first()[0]
 
     # Small, latency-bound fits: submitted from threads so Spark overlaps them.
-    from concurrent.futures import ThreadPoolExecutor
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        results = list(pool.map(score, [(f, s) for f in fractions for s in range(splits)]))
+    from atelier.operators.parallel import run_all
+    results = run_all(score, [(f, s) for f in fractions for s in range(splits)])
     for frac in fractions:
         scores = [a for f, a in results if f == frac]
         rows.append(("learning", frac, float(np.mean(scores)), float(np.std(scores))))

@@ -31,11 +31,10 @@ def inverted_index(tokens: DataFrame) -> DataFrame:
                          (F.col("n") / F.count(F.lit(1)).over(per_page)).alias("tf"))
 
 
-def inverse_document_frequency(index: DataFrame, n_pages: DataFrame) -> DataFrame:
-    """(term, idf) with idf = ln(N / df); `n_pages` is a one-row table holding N."""
+def inverse_document_frequency(index: DataFrame, n_pages: int) -> DataFrame:
+    """(term, idf) with idf = ln(N / df) for N pages (empty ones included)."""
     df = index.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    return (df.crossJoin(F.broadcast(n_pages))
-            .select("term", F.log(F.col("n") / F.col("df")).alias("idf")))
+    return df.select("term", F.log(F.lit(float(n_pages)) / F.col("df")).alias("idf"))
 
 
 def search_index(webpages: DataFrame) -> DataFrame:
@@ -48,8 +47,7 @@ def search_index(webpages: DataFrame) -> DataFrame:
     pages = canonical_pages(webpages)
     text = extract_page_text(pages)
     index = inverted_index(index_tokens(text)).persist(StorageLevel.MEMORY_AND_DISK)
-    n = pages.agg(F.count(F.lit(1)).cast("double").alias("n"))
-    idf = inverse_document_frequency(index, n)
+    idf = inverse_document_frequency(index, pages.count())
     return index.join(idf, "term").select("term", "url", "tf", "idf")
 
 

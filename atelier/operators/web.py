@@ -132,13 +132,14 @@ def crawl_report(webpages: DataFrame, responses: DataFrame) -> DataFrame:
     """Page, empty-page, response and no-redirect counts in one row."""
     pages = webpages.agg(
         F.count(F.lit(1)).alias("n_pages"),
-        F.count_if(F.col("content").isNull() | F.col("content").rlike(r"^\s*$")).alias("n_empty"))
+        F.count_if(F.col("content").isNull() | F.col("content").rlike(r"^\s*$")).alias("n_empty")).first()
     resp = responses.agg(
         F.count(F.lit(1)).alias("n_responses"),
-        F.count_if(F.col("query_url") == F.col("resp_url")).alias("n_no_redirect"))
-    return pages.crossJoin(resp).select(
-        F.col("n_pages").cast("long"), F.col("n_empty").cast("long"),
-        F.col("n_responses").cast("long"), F.col("n_no_redirect").cast("long"))
+        F.count_if(F.col("query_url") == F.col("resp_url")).alias("n_no_redirect")).first()
+    spark = webpages.sparkSession
+    return spark.createDataFrame(
+        [(pages["n_pages"], pages["n_empty"], resp["n_responses"], resp["n_no_redirect"])],
+        "n_pages long, n_empty long, n_responses long, n_no_redirect long")
 
 
 def decode_titles(webpages: DataFrame) -> DataFrame:

@@ -531,8 +531,7 @@ def suggest_cuts(spark: SparkSession, root: str, count: int = SUGGESTED_CUTS) ->
     centres, _ = CL.lloyd(heights, "vec", start, weight_col="w")
     c = sorted(x[0] for x in centres)
     cuts = [(c[i] + c[i + 1]) / 2 for i in range(len(c) - 1)]
-    cut_df = spark.createDataFrame([(i + 1, float(h)) for i, h in enumerate(sorted(cuts, reverse=True))],
-                                   "cut int, height double")
-    above = cut_df.join(merges.select(F.col("height").alias("mh")), F.col("mh") > F.col("height"), "left")
-    return (above.groupBy("cut", "height").agg((F.count("mh") + 1).alias("n_clusters"))
-            .orderBy("cut"))
+    cuts = sorted(cuts, reverse=True)
+    above = merges.agg(*[F.count_if(F.col("height") > F.lit(h)).alias(f"c{i}") for i, h in enumerate(cuts)]).first()
+    return spark.createDataFrame([(i + 1, float(h), int(above[f"c{i}"]) + 1) for i, h in enumerate(cuts)],
+                                 "cut int, height double, n_clusters long")

@@ -108,3 +108,11 @@ def test_link_distance_flags(spark):
     rows = {r["url"]: r for r in S.link_distance(spark, pages, edges, work_dir(spark, "ld")).collect()}
     assert rows["C"]["hops"] == 0 and rows["B"]["hops"] == 1 and rows["A"]["hops"] == 2
     assert rows["E"]["hops"] is None and rows["E"]["dead_end"] and not rows["E"]["reachable"]
+
+
+def test_crawl_report_counts_blank_pages(spark):
+    pages = spark.createDataFrame([("a", None), ("b", " \n\t"), ("c", "<p>x</p>"), ("c", "<p>x</p>")],
+                                  "url string, content string")
+    responses = spark.createDataFrame([("a", "a"), ("b", "c"), ("d", None)], "query_url string, resp_url string")
+    row = W.crawl_report(pages, responses).first()
+    assert tuple(row) == (4, 2, 3, 1)

@@ -113,3 +113,13 @@ def test_lda_rule_on_separable_points(spark):
     df = spark.createDataFrame(rows, "vec_id long, vec array<double>, label int")
     stats = E._class_moments(df.where(F.col("vec_id") % 2 == 0), 2)
     assert sorted(stats) == [0, 1] and stats[0][0] == 20
+
+
+def test_majority_vote_tie_rules(spark):
+    # Query 1: labels 7 and 3 tie on two votes; 3's nearest member is closer.
+    # Query 2: labels 5 and 4 tie and their nearest members are equally close.
+    rows = [(1, 0, 1, 3, 0.5), (1, 0, 2, 7, 0.6), (1, 0, 3, 7, 0.7), (1, 0, 4, 3, 0.9),
+            (2, 0, 1, 5, 1.0), (2, 0, 2, 4, 1.0)]
+    nb = spark.createDataFrame(rows, "vec_id long, label int, rank int, n_label int, distance double")
+    got = {r["vec_id"]: r["prediction"] for r in E.majority_vote(nb).collect()}
+    assert got == {1: 3, 2: 4}

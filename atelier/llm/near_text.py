@@ -12,8 +12,9 @@ gives the steps:
 3. Each class is compared with the first class of its lists; the best match by
    the union sketch is verified on the full sets.  This joins large groups of
    near copies with one comparison per member.
-4. Lists that still hold several components give all pairs between them, and
-   those that pass the union sketch are verified on the full sets too.
+4. Lists that still hold several components give all pairs between them that can
+   be similar, given how many shingles each class has to itself.  Those that pass
+   the union sketch are verified on the full sets too.
 
 No list is cut and no pair between different components is left out.
 """
@@ -90,23 +91,37 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         100 * F.col("both") >= SIMILARITY * (F.size("set_a") + F.size("set_b") - F.col("both"))).select("a", "b")
 
 
-def _across(lists: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs (a, b) that share a list but no component yet, of sizes that allow the similarity.
+def _shared_sizes(sets: DataFrame) -> DataFrame:
+    """(rep, n, shared): set sizes, and how many of the shingles some other set of the table holds.
 
-    All members outside a list's largest component meet the whole list, so a
-    large group that is joined already is not compared with itself.
+    Classes that hold too many shingles alone to be similar to any other are left out.
     """
-    known = lists.join(labels, lists.rep == labels.node, "left").select(
-        "value", "rep", "n", F.coalesce("component", "rep").alias("component"))
+    alone = sets.select("rep", F.explode("shingles").alias("shingle")).groupBy("shingle") \
+        .agg(F.min("rep").alias("rep"), F.count("*").alias("holders")).where("holders = 1").groupBy("rep").agg(F.count("*").alias("alone"))
+    sizes = sets.select("rep", F.size("shingles").alias("n")).join(alone, "rep", "left")
+    return sizes.select("rep", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("shared")).where(100 * F.col("shared") >= SIMILARITY * F.col("n"))
+
+
+def _across(lists: DataFrame, labels: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Pairs (a, b) that share a list but no component yet and can be similar at all.
+
+    Two sets have at most min(shared_a, shared_b) shingles in common, which
+    bounds their similarity.  All members outside a list's largest component
+    meet the whole list, so a large group that is joined already is not
+    compared with itself.
+    """
+    known = lists.select("value", "rep").join(sizes, "rep").join(labels, F.col("rep") == F.col("node"), "left").select(
+        "value", "rep", "n", "shared", F.coalesce("component", "rep").alias("component"))
     counted = known.groupBy("value", "component").count()
     main = counted.groupBy("value").agg(F.max(F.struct("count", "component")).alias("x"), F.count("*").alias("parts")) \
         .where("parts > 1").select("value", F.col("x.component").alias("main"))
     open_lists = known.join(main, "value")
     rest = open_lists.where("component != main").select(
-        "value", F.col("rep").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("from"))
+        "value", F.col("rep").alias("a"), F.col("n").alias("n_a"), F.col("shared").alias("shared_a"), F.col("component").alias("from"))
+    most = F.least("shared", "shared_a")
     return rest.join(open_lists, "value").where(
         (F.col("from") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("from") > F.col("component")))
-        & (100 * F.least("n", "n_a") >= SIMILARITY * F.greatest("n", "n_a"))).select("a", F.col("rep").alias("b")).distinct()
+        & (100 * most >= SIMILARITY * (F.col("n") + F.col("n_a") - most))).select("a", F.col("rep").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -145,7 +160,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = stored(_verified(best, sets), "links")
     labels = connected_components(links, f"{folder}/first")
 
-    more = stored(_verified(_estimated(_across(lists, labels), classes), sets), "more")
+    sizes = stored(_shared_sizes(sets), "sizes")
+    more = stored(_verified(_estimated(_across(lists, labels, sizes), classes), sets), "more")
     labels = connected_components(links.unionByName(more), f"{folder}/all")
 
     groups = classes.join(labels, classes.rep == labels.node, "left").select(

@@ -71,11 +71,12 @@ def percent_decode(c) -> Column:
 def wiki_title(url) -> Column:
     """Readable title of a page URL.
 
-    The part after the last '/wiki/' (the whole value when absent), cut at the
+    The part after the last '/wiki/' (the whole path when absent), cut at the
     first '#', percent-decoded, with underscores as spaces.
     """
     u = col_(url)
-    tail = F.when(F.instr(u, "/wiki/") > 0, F.substring_index(u, "/wiki/", -1)).otherwise(u)
+    tail = F.when(F.instr(u, "/wiki/") > 0, F.substring_index(u, "/wiki/", -1)).otherwise(
+        F.regexp_replace(u, "^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*", ""))
     tail = F.substring_index(tail, "#", 1)
     return F.translate(percent_decode(tail), "_", " ")
 

@@ -14,7 +14,9 @@ session without one gets a folder of its own.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -81,6 +83,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 _SHIPPED: set[str] = set()
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -92,14 +95,12 @@ def ship_package(spark: SparkSession) -> None:
     `spark-submit --py-files` would.
     """
     sc = spark.sparkContext
-    key = sc.applicationId
-    if key in _SHIPPED:
-        return
-    import shutil
-
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="atelier-pyfiles-")
-    archive = shutil.make_archive(os.path.join(staging, "atelier"), "zip",
-                                  root_dir=os.path.dirname(package_dir), base_dir="atelier")
-    sc.addPyFile(archive)
-    _SHIPPED.add(key)
+    with _SHIPPING:  # queries may start from several threads
+        if sc.applicationId in _SHIPPED:
+            return
+        package_dir = os.path.dirname(os.path.abspath(__file__))
+        staging = tempfile.mkdtemp(prefix="atelier-pyfiles-")
+        archive = shutil.make_archive(os.path.join(staging, "atelier"), "zip",
+                                      root_dir=os.path.dirname(package_dir), base_dir="atelier")
+        sc.addPyFile(archive)
+        _SHIPPED.add(sc.applicationId)

@@ -54,7 +54,7 @@ def test_resolve_local_links(spark):
 @pytest.mark.parametrize("url,title", [
     ("https://h/wiki/Caf%C3%A9_au_lait#History", "Café au lait"),
     ("https://h/wiki/A+B_100%", "A+B 100%"),
-    ("https://h/other/path", "https://h/other/path"),
+    ("https://h/other/path", "/other/path"),
 ])
 def test_decode_titles(spark, url, title):
     df = spark.createDataFrame([(url, None)], "url string, content string")

@@ -176,10 +176,11 @@ def _index_shard(shard: pd.DataFrame) -> pd.DataFrame:
         "layers": [links.astype(np.int32).tobytes() for links in layers]}])
 
 
-def _by_length(numbers: DataFrame, length: Column) -> Column:
-    """The number that belongs to a vector length, of which a table has few, as a column."""
-    pairs = [F.lit(x) for row in numbers.collect() for x in row]
-    return F.create_map(*pairs)[length] if pairs else F.lit(None).cast("long")
+def _by_length(numbers: DataFrame, length: Column) -> tuple[Column, int]:
+    """The number that belongs to a vector length, of which a table has few, as a column; and the sum of all."""
+    rows = numbers.collect()
+    pairs = [F.lit(x) for row in rows for x in row]
+    return F.create_map(*pairs)[length] if pairs else F.lit(None).cast("long"), max(1, sum(row[1] for row in rows))
 
 
 def build_index(vectors: DataFrame, folder: str) -> DataFrame:
@@ -188,9 +189,9 @@ def build_index(vectors: DataFrame, folder: str) -> DataFrame:
     ship_package(spark)
     rows = vectors.select("vec_id", "embedding").where(usable("embedding") & F.col("vec_id").isNotNull())
     count = rows.groupBy(F.size("embedding").alias("length")).agg(F.ceil(F.count("*") / SHARD).alias("shards"))
-    shards = _by_length(count, F.size("embedding"))
+    shards, total = _by_length(count, F.size("embedding"))
     rows.withColumns({"shard": F.pmod(F.xxhash64("vec_id"), shards), "shards": shards, "length": F.size("embedding")}) \
-        .groupBy("length", "shard").applyInPandas(_index_shard, INDEX) \
+        .repartition(total, "length", "shard").groupBy("length", "shard").applyInPandas(_index_shard, INDEX) \
         .write.parquet(f"{folder}/index")
     return spark.read.parquet(f"{folder}/index")
 
@@ -205,7 +206,7 @@ def search_index(index: DataFrame, queries: DataFrame, nearest: int = NEAREST, b
     wanted = queries.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("point")) \
         .where(usable("point") & F.col("query_id").isNotNull())
     blocks = max(1, -(-wanted.count() // QUERY_BLOCK))
-    shards = _by_length(index.groupBy("length").agg(F.max("shards")), F.size("point"))
+    shards, total = _by_length(index.groupBy("length").agg(F.max("shards")), F.size("point"))
     asked = wanted.withColumns({"length": F.size("point"), "block": F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")}) \
         .withColumn("shards", shards).where("shards > 0").withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     tasks = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
@@ -234,7 +235,9 @@ def search_index(index: DataFrame, queries: DataFrame, nearest: int = NEAREST, b
             out.append(pd.DataFrame({"query_id": query, "vec_id": found[other][best], "score": scores[other][best]}))
         return pd.concat(out) if out else empty
 
-    found = tasks.groupBy("length", "shard", "block").cogroup(asked.groupBy("length", "shard", "block")).applyInPandas(
+    keys = ("length", "shard", "block")
+    deal = lambda rows: rows.repartition(total * blocks, *keys).groupBy(*keys)  # small rows, long work: one task each
+    found = deal(tasks).cogroup(deal(asked)).applyInPandas(
         search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= nearest) \

@@ -208,7 +208,7 @@ def search_index(index: DataFrame, queries: DataFrame, nearest: int = NEAREST, b
     blocks = max(1, -(-wanted.count() // QUERY_BLOCK))
     shards, total = _by_length(index.groupBy("length").agg(F.max("shards")), F.size("point"))
     asked = wanted.withColumns({"length": F.size("point"), "block": F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")}) \
-        .withColumn("shards", shards).where("shards > 0").withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+        .withColumn("shards", shards).where("shards > 0").withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards").cast("long") - 1)))
     tasks = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
     def search(shard: pd.DataFrame, points: pd.DataFrame) -> pd.DataFrame:

@@ -29,7 +29,7 @@ MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 UNITS = re.compile(" +[^ ]*")
 #: Units a task remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 
 
 class Encoder(dict):

@@ -30,6 +30,7 @@ TEST_FRACTION = 0.1
 GD_ITERATIONS = 30
 GD_STEP = 0.001
 GD_L2 = 0.01
+GRID_STEPS = 50
 
 
 def embeddings(spark: SparkSession, root: str) -> DataFrame:
@@ -236,9 +237,21 @@ def gradient_descent_classifier(spark: SparkSession, root: str, iterations: int
     Target +1 for even labels, -1 otherwise; x carries a leading 1.  Each
     iteration is one distributed pass summing the hinge subgradient and loss.
     """
-    e = embeddings(spark, root).where(F.col("label").isNotNull()).select(
+    history = _hinge_descent(_signed_rows(embeddings(spark, root)), iterations, step, l2)
+    return spark.createDataFrame(history, "iteration int, weights array<double>, mean_loss double")
+
+
+def _signed_rows(rows: DataFrame) -> DataFrame:
+    """(vec, y): labelled vectors after a leading 1, and +1 for even labels, else -1."""
+    return rows.where(F.col("label").isNotNull()).select(
         F.concat(F.array(F.lit(1.0)), F.col("vec")).alias("vec"),
-        F.when(F.col("label") % 2 == 0, 1.0).otherwise(-1.0).alias("y")).persist()
+        F.when(F.col("label") % 2 == 0, 1.0).otherwise(-1.0).alias("y"))
+
+
+def _hinge_descent(rows: DataFrame, iterations: int = GD_ITERATIONS, step: float = GD_STEP,
+                   l2: float = GD_L2) -> list[tuple[int, list[float], float]]:
+    """(iteration, weights, mean loss) of every iteration."""
+    e = rows.persist()
     d = LA.dim_of(e, "vec")
     w = np.zeros(d)
     history = []
@@ -259,7 +272,39 @@ def gradient_descent_classifier(spark: SparkSession, root: str, iterations: int
         g = s[:d] + 2 * l2 * w
         w = w - step * g
     e.unpersist()
-    return spark.createDataFrame(history, "iteration int, weights array<double>, mean_loss double")
+    return history
+
+
+def classifier_losses(spark: SparkSession, root: str) -> DataFrame:
+    """Mean zero-one, hinge, squared and cross-entropy loss of the gradient-descent
+    classifier after every iteration, all from one pass over the rows."""
+    rows = _signed_rows(embeddings(spark, root))
+    weights = np.array([w for _, w, _ in _hinge_descent(rows)])
+
+    def fn(pdf):
+        y = pdf["y"].to_numpy()[:, None]
+        score = LA.to_matrix(pdf["vec"]) @ weights.T
+        margin = y * score
+        losses = [(1 - np.sign(margin)) / 2, np.maximum(0.0, 1 - margin), (y - score) ** 2, np.logaddexp(0.0, -margin)]
+        return np.concatenate([[len(y)], *(loss.sum(axis=0) for loss in losses)])
+
+    sums = LA.partition_sums(rows, fn, 1 + 4 * len(weights))
+    means = (sums[1:] / sums[0]).reshape(4, -1).T
+    return spark.createDataFrame([(i, *map(float, row)) for i, row in enumerate(means)],
+                                 "iteration int, zero_one double, hinge double, squared double, cross_entropy double")
+
+
+def decision_grid(spark: SparkSession, root: str, steps: int = GRID_STEPS) -> DataFrame:
+    """Scores and signs of the gradient-descent classifier of the first two
+    vector elements, over a grid from their least towards their greatest values."""
+    plane = embeddings(spark, root).select("label", F.slice("vec", 1, 2).alias("vec"))
+    bias, w1, w2 = _hinge_descent(_signed_rows(plane))[-1][1]
+    x1, x2 = F.col("vec")[0], F.col("vec")[1]
+    ends = plane.agg(F.min(x1), F.max(x1), F.min(x2), F.max(x2)).first()
+    at = lambda name, low, high: F.lit(low) + F.col(name) * (high - low) / steps
+    cells = spark.range(steps * steps).select(F.floor(F.col("id") / steps).cast("int").alias("i"), (F.col("id") % steps).cast("int").alias("j"))
+    placed = cells.withColumns({"x1": at("i", ends[0], ends[1]), "x2": at("j", ends[2], ends[3])})
+    return placed.withColumn("score", bias + w1 * F.col("x1") + w2 * F.col("x2")).withColumn("prediction", F.signum("score").cast("int"))
 
 
 def split_subset(seed: int, key, fraction: float):

@@ -31,6 +31,7 @@ QUALITY_EXCELLENT_DBM = -114.0
 QUALITY_AVERAGE_DBM = -127.0
 QUALITY_MIN_STATIONS = 3
 HEATMAP_BINS = 90
+MAP_PIXELS = 700
 SIGNAL_BIN_DB = 5.0
 SIGNAL_BIN_START = -160.0
 DENSITY_GRID = (-160.0, -60.0, 0.5)
@@ -357,6 +358,29 @@ FROM cnt LEFT JOIN sig ON sig.lat_bin = cnt.lat_bin AND sig.lng_bin = cnt.lng_bi
 """
 
 
+def chart_coordinates(spark: SparkSession, root: str, size: int = MAP_PIXELS) -> DataFrame:
+    """Every true message position on a square pixel map, north up; positions
+    that all share a coordinate lie in the middle of that axis."""
+    positions = read_table(spark, root, "positions")
+    ends = positions.agg(F.min("lat").alias("south"), F.max("lat").alias("north"), F.min("lng").alias("west"), F.max("lng").alias("east")).first()
+
+    def place(distance, span):
+        return (F.lit(float(size)) * distance / F.lit(span)) if span else F.lit(size / 2)
+
+    if ends["south"] is None:
+        return positions.select("messid", F.lit(0.0).alias("x"), F.lit(0.0).alias("y"))
+    return positions.select("messid", place(F.col("lng") - ends["west"], ends["east"] - ends["west"]).alias("x"),
+                            place(F.lit(ends["north"]) - F.col("lat"), ends["north"] - ends["south"]).alias("y"))
+
+
+CHART_COORDINATES_SQL = """
+WITH b AS (SELECT min(lat) AS south, max(lat) AS north, min(lng) AS west, max(lng) AS east FROM positions)
+SELECT messid, CASE WHEN east = west THEN 350.0 ELSE 700.0 * (lng - west) / (east - west) END AS x,
+       CASE WHEN north = south THEN 350.0 ELSE 700.0 * (north - lat) / (north - south) END AS y
+FROM positions, b
+"""
+
+
 def crossfilter_signal(spark: SparkSession, root: str, n_stations: int = 3) -> DataFrame:
     """Total and selected counts per 5 dB signal bin; the selection is the
     busiest stations and the first half of the time range."""

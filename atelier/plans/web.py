@@ -48,6 +48,14 @@ def build_search_index(spark: SparkSession, root: str, out_dir: str | None = Non
             .select(F.col("keyword").alias("term"), "url", F.col("frequency").alias("tf"), "idf"))
 
 
+def best_page_per_term(spark: SparkSession, root: str) -> DataFrame:
+    """For every index term the page where it is most frequent, ties to the
+    smallest url, with the term's inverse document frequency."""
+    index = S.search_index(_pages(spark, root))
+    best = index.groupBy("term").agg(F.min(F.struct((-F.col("tf")).alias("less"), "url", "tf")).alias("best"), F.first("idf").alias("idf"))
+    return best.select("term", "best.url", "best.tf", "idf")
+
+
 def search_tfidf(spark: SparkSession, root: str, query: str = SEARCH_PHRASE) -> DataFrame:
     return S.search_tfidf(spark, S.search_index(_pages(spark, root)), query)
 

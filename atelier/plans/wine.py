@@ -8,6 +8,8 @@ tables, and are what the tests compare against.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -186,3 +188,47 @@ SELECT nom, prenom FROM wine_production
 EXCEPT
 SELECT nom, prenom FROM wine_sales
 """
+
+
+def wine_catalog_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every column of the six relations: position, type, and the relation's
+    rows, missing values and distinct values; one aggregate per relation."""
+    reports = []
+    for name in RELATIONS:
+        table = relation(spark, root, name)
+        columns = [F.struct(F.lit(column).alias("column_name"), F.lit(at).alias("position"), F.lit(kind).alias("data_type"),
+                            F.count(F.lit(1)).alias("n_rows"), (F.count(F.lit(1)) - F.count(column)).alias("n_nulls"),
+                            F.count_distinct(column).alias("n_distinct")) for at, (column, kind) in enumerate(table.dtypes)]
+        reports.append(table.agg(F.array(*columns).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns")))
+    return reduce(DataFrame.unionByName, reports)
+
+
+GOOD_CLIENTS = ["restaurant", "grossiste"]
+
+
+def compare_snapshot_with_view(spark: SparkSession, root: str, database: str = "wine_clients") -> DataFrame:
+    """Clients found in a live view of good clients or in a table stored from
+    it before bulk buyers were flagged, with where each is found."""
+    folder = work_dir(spark, "wine-snapshot")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    R.write_catalog_table(spark, relation(spark, root, "client"), database, "client", f"{folder}/client")
+    kinds = ", ".join(f"'{kind}'" for kind in GOOD_CLIENTS)
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.good_clients AS "
+              f"SELECT DISTINCT nb, nom, prenom, type FROM `{database}`.client WHERE type IN ({kinds})")
+    R.write_catalog_table(spark, spark.table(f"`{database}`.good_clients"), database, "good_clients_snapshot", f"{folder}/snapshot")
+    flag_bulk_buyers(spark, root, database, f"{folder}/updated")
+    found = [spark.table(f"`{database}`.{name}").withColumn("live", F.lit(live))
+             for name, live in (("good_clients", True), ("good_clients_snapshot", False))]
+    return found[0].unionByName(found[1]).groupBy("nb", "nom", "prenom", "type").agg(
+        F.max("live").alias("in_view"), F.max(~F.col("live")).alias("in_snapshot"))
+
+
+COMPARE_SNAPSHOT_WITH_VIEW_SQL = """
+WITH c AS (SELECT DISTINCT nb, nom, prenom, type FROM wine_sales),
+t AS (SELECT nb FROM (SELECT DISTINCT nv, dates, lieu, qte, nb FROM wine_sales WHERE nv IS NOT NULL AND nb IS NOT NULL)
+      GROUP BY nb HAVING sum(qte) > 100),
+u AS (SELECT DISTINCT nb, nom, prenom, CASE WHEN nb IN (SELECT nb FROM t) THEN 'grossiste' ELSE type END AS type FROM c),
+both_sides AS (SELECT *, true AS live FROM u UNION ALL SELECT *, false FROM c)
+SELECT nb, nom, prenom, type, bool_or(live) AS in_view, bool_or(NOT live) AS in_snapshot
+FROM both_sides WHERE type IN ('restaurant', 'grossiste') GROUP BY ALL
+"""

@@ -25,6 +25,7 @@ KERNEL_WIDTH = 1.0
 JOIN_NEIGHBOURS = 3
 KMEANS_CLUSTERS = 8
 PCA_COMPONENTS = 5
+WHITENED_COMPONENTS = 10
 SPLIT_SEED = 42
 TEST_FRACTION = 0.1
 GD_ITERATIONS = 30
@@ -33,9 +34,14 @@ GD_L2 = 0.01
 GRID_STEPS = 50
 
 
+def _all_rows(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "embeddings").select(
+        "vec_id", F.transform("embedding", lambda x: x.cast("double")).alias("vec"), "label")
+
+
 def embeddings(spark: SparkSession, root: str) -> DataFrame:
-    emb = read_table(spark, root, "embeddings").where(F.col("embedding").isNotNull())
-    return emb.select("vec_id", F.transform("embedding", lambda x: x.cast("double")).alias("vec"), "label")
+    """The rows that have a vector."""
+    return _all_rows(spark, root).where(F.col("vec").isNotNull())
 
 
 def _split(df: DataFrame):
@@ -45,18 +51,18 @@ def _split(df: DataFrame):
 
 
 def polynomial_features(spark: SparkSession, root: str) -> DataFrame:
-    """[x, y, x^2, xy, y^2] of the first two embedding elements."""
-    e = embeddings(spark, root)
+    """[x, y, x^2, xy, y^2] of the first two embedding elements; NULL without a vector."""
     x, y = F.col("vec")[0], F.col("vec")[1]
-    return e.select("vec_id", F.array(x, y, x * x, x * y, y * y).alias("features"))
+    return _all_rows(spark, root).select(
+        "vec_id", F.when(F.col("vec").isNotNull(), F.array(x, y, x * x, x * y, y * y)).alias("features"))
 
 
 POLYNOMIAL_FEATURES_SQL = """
-SELECT vec_id, [CAST(embedding[1] AS DOUBLE), CAST(embedding[2] AS DOUBLE),
+SELECT vec_id, CASE WHEN embedding IS NOT NULL THEN [CAST(embedding[1] AS DOUBLE), CAST(embedding[2] AS DOUBLE),
                 CAST(embedding[1] AS DOUBLE) * CAST(embedding[1] AS DOUBLE),
                 CAST(embedding[1] AS DOUBLE) * CAST(embedding[2] AS DOUBLE),
-                CAST(embedding[2] AS DOUBLE) * CAST(embedding[2] AS DOUBLE)] AS features
-FROM embeddings WHERE embedding IS NOT NULL
+                CAST(embedding[2] AS DOUBLE) * CAST(embedding[2] AS DOUBLE)] END AS features
+FROM embeddings
 """
 
 
@@ -405,7 +411,13 @@ def covariance_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def standardize_embeddings(spark: SparkSession, root: str) -> DataFrame:
-    e = embeddings(spark, root)
+    """Vectors with mean 0 and standard deviation 1 in every dimension.
+
+    A vector that is NULL or holds a NULL or NaN stays as a row with a NULL
+    result and has no part in the statistics."""
+    rows = _all_rows(spark, root)
+    complete = F.forall("vec", lambda x: x.isNotNull() & ~F.isnan(x))
+    e = rows.where(complete)
     d = LA.dim_of(e, "vec")
     _, mean, cov = LA.mean_and_covariance(e, "vec", d, ddof=0)
     sd = np.sqrt(np.maximum(np.diag(cov), 0.0))
@@ -413,7 +425,20 @@ def standardize_embeddings(spark: SparkSession, root: str) -> DataFrame:
     s = F.array(*[F.lit(float(x)) for x in sd])
     z = F.zip_with(F.zip_with(F.col("vec"), m, lambda x, mu: x - mu), s,
                    lambda c, sdv: F.when(sdv > 0, c / sdv).otherwise(F.lit(0.0)))
-    return e.select("vec_id", z.alias("embedding"))
+    return rows.select("vec_id", F.when(complete, z).alias("embedding"))
+
+
+def whitened_components(spark: SparkSession, root: str, k: int = WHITENED_COMPONENTS) -> DataFrame:
+    """Scores of the leading components of the correlation matrix, each scaled
+    to variance 1; NULL where a vector is not complete."""
+    rows = standardize_embeddings(spark, root).withColumnRenamed("embedding", "vec")
+    known = rows.where(F.col("vec").isNotNull())
+    _, _, correlation = LA.mean_and_covariance(known, "vec", LA.dim_of(known, "vec"), ddof=0)
+    values, vectors = np.linalg.eigh(correlation)
+    leading = [(float(values[j]), vectors[:, j]) for j in np.argsort(values)[::-1][:k]]
+    scores = [LA.vector_expr("vec", v * np.sign(v[np.argmax(np.abs(v))]) / math.sqrt(value)) for value, v in leading]
+    return rows.select("vec_id", F.when(F.col("vec").isNotNull(), F.array(*scores)).alias("scores"),
+                       F.array(*(F.lit(value) for value, _ in leading)).alias("eigenvalues"))
 
 
 def _mllib_frame(df: DataFrame, label_index: dict) -> DataFrame:

@@ -41,6 +41,22 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ",", header: bool
     return reader.csv(path)
 
 
+#: Stands for a quoted empty field while a file is read.
+_EMPTY = "\x00"
+
+
+def read_text_export(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV export with a header, every column as the text it holds.
+
+    Fields may hold commas, line breaks, outer white space and doubled quotes.
+    An empty field is NULL; a quoted empty field is an empty text.  A file is
+    read by one task, as line breaks inside fields forbid splitting it."""
+    fields = (spark.read.option("header", True).option("multiLine", True).option("lineSep", "\n")
+              .option("quote", '"').option("escape", '"').option("emptyValue", _EMPTY).option("mode", "FAILFAST")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return fields.select(*(F.when(F.col(f"`{c}`") == _EMPTY, "").otherwise(F.col(f"`{c}`")).alias(c) for c in fields.columns))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per text line, in a column named `value`."""
     return spark.read.text(path)

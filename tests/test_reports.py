@@ -2,9 +2,10 @@
 
 import math
 
+import numpy as np
 import pytest
 
-from atelier.plans import embeddings, knowledge, web, wine
+from atelier.plans import campaigns, embeddings, knowledge, reviews, web, wine
 
 
 def edits(a: str, b: str) -> int:
@@ -60,3 +61,33 @@ def test_losses_and_grid_of_the_linear_classifier(spark, small):
     assert all(r.prediction == (r.score > 0) - (r.score < 0) for r in grid)
     first = [v[0] for v in (r.vec for r in embeddings.embeddings(spark, small).collect())]
     assert min(r.x1 for r in grid) == min(first) and max(r.x1 for r in grid) < max(first)
+
+
+def test_vectors_are_standardized_and_whitened(spark, tmp_path):
+    draw = np.random.default_rng(3)
+    vectors = draw.normal(size=(80, 12)) @ draw.normal(size=(12, 12))
+    rows = [(i, [float(x) for x in v], 1) for i, v in enumerate(vectors)] + [(100, None, 1), (101, [None] + [1.0] * 11, 1), (102, [math.nan] * 12, 1)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").write.parquet(f"{tmp_path}/embeddings.parquet")
+    got = {r.vec_id: r for r in embeddings.whitened_components(spark, str(tmp_path)).collect()}
+    assert len(got) == 83 and all(got[i].scores is None for i in (100, 101, 102))
+    scores = np.array([got[i].scores for i in range(80)])
+    assert np.cov(scores.T, ddof=0) == pytest.approx(np.eye(10), abs=1e-6) and scores.mean(axis=0) == pytest.approx(np.zeros(10), abs=1e-6)
+    assert got[0].eigenvalues == pytest.approx(np.sort(np.linalg.eigvalsh(np.corrcoef(vectors.T)))[::-1][:10], abs=1e-5)
+    plain = {r.vec_id: r.embedding for r in embeddings.standardize_embeddings(spark, str(tmp_path)).collect()}
+    assert len(plain) == 83 and plain[101] is None
+    assert plain[5] == pytest.approx((vectors[5] - vectors.mean(axis=0)) / vectors.std(axis=0), abs=1e-4)
+
+
+def test_character_ngrams_cover_the_text(spark):
+    text = "Été \n\t à\U0001F600b"
+    row = reviews.character_ngrams(spark.createDataFrame([(text,), ("x",)], "text string")).collect()
+    plain = "été à\U0001F600b"
+    assert sorted(row[0].words) == sorted(plain[i:i + n] for n in range(2, 6) for i in range(len(plain) - n + 1))
+    assert row[1].words == []
+
+
+def test_csv_export_keeps_texts(spark, tmp_path):
+    # an export made up for the test
+    (tmp_path / "export.csv").write_bytes('a,b\n" x, ""y""\r\nz ",\n"", back\\slash \n'.encode())
+    got = campaigns.ingest_campaign_csv(spark, str(tmp_path / "export.csv"), str(tmp_path / "out"))
+    assert [tuple(r) for r in got.collect()] == [(' x, "y"\r\nz ', None), ("", " back\\slash ")]

@@ -37,6 +37,8 @@ WIDTH = 5
 SKETCH = 32
 COMMON = 11
 SIMILARITY = 75
+#: Parts that the shingles are dealt over to bound what two sets have in common.
+SEGMENTS = 64
 
 
 def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -52,7 +54,9 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"rep": batch["doc_id"], "shingles": [shingle_set(t, WIDTH) for t in batch["text"]]})
+        sets = [shingle_set(t, WIDTH) for t in batch["text"]]
+        counts = [np.bincount(own % SEGMENTS, minlength=SEGMENTS) for own in sets]
+        yield pd.DataFrame({"rep": batch["doc_id"], "shingles": sets, "counts": counts})
 
 
 def _needed(size: Column) -> Column:
@@ -91,37 +95,50 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         100 * F.col("both") >= SIMILARITY * (F.size("set_a") + F.size("set_b") - F.col("both"))).select("a", "b")
 
 
+def _total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0), lambda total, count: total + count)
+
+
 def _shared_sizes(sets: DataFrame) -> DataFrame:
-    """(rep, n, shared): set sizes, and how many of the shingles some other set of the table holds.
+    """(rep, n, shared, parts): set sizes, and how many of the shingles some other set of the table holds, in all and per segment.
 
     Classes that hold too many shingles alone to be similar to any other are left out.
     """
     alone = sets.select("rep", F.explode("shingles").alias("shingle")).groupBy("shingle") \
-        .agg(F.min("rep").alias("rep"), F.count("*").alias("holders")).where("holders = 1").groupBy("rep").agg(F.count("*").alias("alone"))
-    sizes = sets.select("rep", F.size("shingles").alias("n")).join(alone, "rep", "left")
-    return sizes.select("rep", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("shared")).where(100 * F.col("shared") >= SIMILARITY * F.col("n"))
+        .agg(F.min("rep").alias("rep"), F.count("*").alias("holders")).where("holders = 1") \
+        .groupBy("rep", (F.col("shingle") % SEGMENTS).cast("int").alias("segment")).agg(F.count("*").cast("int").alias("count")) \
+        .groupBy("rep").agg(F.map_from_entries(F.collect_list(F.struct("segment", "count"))).alias("alone"))
+    parts = F.transform("counts", lambda count, segment: count - F.coalesce(F.element_at("alone", segment), F.lit(0)))
+    sizes = sets.select("rep", "counts", F.size("shingles").alias("n")).join(alone, "rep", "left").withColumn("parts", parts)
+    return sizes.select("rep", "n", _total(F.col("parts")).alias("shared"), "parts").where(100 * F.col("shared") >= SIMILARITY * F.col("n"))
 
 
 def _across(lists: DataFrame, labels: DataFrame, sizes: DataFrame) -> DataFrame:
     """Pairs (a, b) that share a list but no component yet and can be similar at all.
 
-    Two sets have at most min(shared_a, shared_b) shingles in common, which
-    bounds their similarity.  All members outside a list's largest component
+    Two sets have at most min(shared_a, shared_b) shingles in common, and at most
+    the sum of such minima over the segments, which bounds their similarity.  The
+    join tests both bounds, so it gives few pairs that are not links.  All members outside a list's largest component
     meet the whole list, so a large group that is joined already is not
     compared with itself.
     """
     known = lists.select("value", "rep").join(sizes, "rep").join(labels, F.col("rep") == F.col("node"), "left").select(
-        "value", "rep", "n", "shared", F.coalesce("component", "rep").alias("component"))
+        "value", "rep", "n", "shared", "parts", F.coalesce("component", "rep").alias("component"))
     counted = known.groupBy("value", "component").count()
     main = counted.groupBy("value").agg(F.max(F.struct("count", "component")).alias("x"), F.count("*").alias("parts")) \
         .where("parts > 1").select("value", F.col("x.component").alias("main"))
     open_lists = known.join(main, "value")
     rest = open_lists.where("component != main").select(
-        "value", F.col("rep").alias("a"), F.col("n").alias("n_a"), F.col("shared").alias("shared_a"), F.col("component").alias("from"))
-    most = F.least("shared", "shared_a")
+        "value", F.col("rep").alias("a"), F.col("n").alias("n_a"), F.col("shared").alias("shared_a"), F.col("parts").alias("parts_a"),
+        F.col("component").alias("from"))
+
+    def similar(most: Column) -> Column:
+        return 100 * most >= SIMILARITY * (F.col("n") + F.col("n_a") - most)
+
+    overlap = _total(F.zip_with("parts", "parts_a", lambda x, y: F.least(x, y)))
     return rest.join(open_lists, "value").where(
         (F.col("from") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("from") > F.col("component")))
-        & (100 * most >= SIMILARITY * (F.col("n") + F.col("n_a") - most))).select("a", F.col("rep").alias("b")).distinct()
+        & similar(F.least("shared", "shared_a")) & similar(overlap)).select("a", F.col("rep").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -154,7 +171,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = lists.groupBy("value").agg(F.min("rep").alias("b"), F.count("*").alias("members")).where("members > 1")
     members = lists.join(firsts, "value").select("rep").distinct()
     sets = stored(texts.join(members, texts.doc_id == members.rep, "left_semi").mapInPandas(
-        _sets, "rep long, shingles array<long>"), "sets")
+        _sets, "rep long, shingles array<long>, counts array<int>"), "sets")
     stars = lists.join(firsts, "value").where("rep != b").select(F.col("rep").alias("a"), "b").distinct()
     best = _estimated(stars, classes).groupBy("a").agg(F.max_by("b", "share").alias("b"))
     links = stored(_verified(best, sets), "links")

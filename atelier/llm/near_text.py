@@ -9,9 +9,10 @@ gives the steps:
 2. Retained values get inverted lists.  Each class enters the lists of its
    rarest values only, as many as it takes for two similar classes to meet in
    one, so a passage that many documents share makes no pairs.
-3. Each class is compared with the first class of its lists; the best match by
-   the union sketch is verified on the full sets.  This joins large groups of
-   near copies with one comparison per member.
+3. Each class is compared with the hub of each of its lists, the class that shares
+   most shingles with others and has fewest of its own; the best match by the
+   union sketch is verified on the full sets.  This joins large groups of near
+   copies with one comparison per member.
 4. Lists that still hold several components give all pairs between them that can
    be similar, given how many shingles each class has to itself.  Those that pass
    the union sketch are verified on the full sets too.
@@ -113,7 +114,7 @@ def _shared_sizes(sets: DataFrame) -> DataFrame:
     return sizes.select("rep", "n", _total(F.col("parts")).alias("shared"), "parts").where(100 * F.col("shared") >= SIMILARITY * F.col("n"))
 
 
-def _across(lists: DataFrame, labels: DataFrame, sizes: DataFrame) -> DataFrame:
+def _across(lists: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs (a, b) that share a list but no component yet and can be similar at all.
 
     Two sets have at most min(shared_a, shared_b) shingles in common, and at most
@@ -122,7 +123,7 @@ def _across(lists: DataFrame, labels: DataFrame, sizes: DataFrame) -> DataFrame:
     meet the whole list, so a large group that is joined already is not
     compared with itself.
     """
-    known = lists.select("value", "rep").join(sizes, "rep").join(labels, F.col("rep") == F.col("node"), "left").select(
+    known = lists.join(labels, F.col("rep") == F.col("node"), "left").select(
         "value", "rep", "n", "shared", "parts", F.coalesce("component", "rep").alias("component"))
     counted = known.groupBy("value", "component").count()
     main = counted.groupBy("value").agg(F.max(F.struct("count", "component")).alias("x"), F.count("*").alias("parts")) \
@@ -168,17 +169,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("rep"), F.max("n_shingles").alias("n"), F.min_by("sketch", "doc_id").alias("sketch")), "classes")
     lists = stored(_rare_lists(classes), "lists")
 
-    firsts = lists.groupBy("value").agg(F.min("rep").alias("b"), F.count("*").alias("members")).where("members > 1")
-    members = lists.join(firsts, "value").select("rep").distinct()
+    members = lists.join(lists.groupBy("value").count().where("count > 1"), "value").select("rep").distinct()
     sets = stored(texts.join(members, texts.doc_id == members.rep, "left_semi").mapInPandas(
         _sets, "rep long, shingles array<long>, counts array<int>"), "sets")
-    stars = lists.join(firsts, "value").where("rep != b").select(F.col("rep").alias("a"), "b").distinct()
+    able = stored(lists.select("value", "rep").join(_shared_sizes(sets), "rep"), "able")
+
+    central = F.struct(2 * F.col("shared") - F.col("n"), -F.col("rep"))
+    hubs = able.groupBy("value").agg(F.max_by("rep", central).alias("b"))
+    stars = able.join(hubs, "value").where("rep != b").select(F.col("rep").alias("a"), "b").distinct()
     best = _estimated(stars, classes).groupBy("a").agg(F.max_by("b", "share").alias("b"))
     links = stored(_verified(best, sets), "links")
     labels = connected_components(links, f"{folder}/first")
 
-    sizes = stored(_shared_sizes(sets), "sizes")
-    more = stored(_verified(_estimated(_across(lists, labels, sizes), classes), sets), "more")
+    more = stored(_verified(_estimated(_across(able, labels), classes), sets), "more")
     labels = connected_components(links.unionByName(more), f"{folder}/all")
 
     groups = classes.join(labels, classes.rep == labels.node, "left").select(

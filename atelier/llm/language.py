@@ -23,7 +23,7 @@ from atelier.sources.tables import read_table
 
 GRAM = 4
 SLOTS_LOG2 = 21
-#: Labelled rows used for learning, about; more are thinned out by a hash of their id.
+#: Labelled rows used for learning, about; the larger languages are thinned out by a hash of their ids.
 TRAINING_ROWS = 20_000
 #: An n-gram belongs to a language if it makes up this share of its n-grams, so a filter holds 50,000 at most ...
 MIN_SHARE = 2e-5
@@ -117,14 +117,27 @@ class LanguageFilters:
         return np.maximum(hits - self.false_positives * total[:, None], 0) / (1 - self.false_positives)
 
 
+def training_shares(rows: dict[str, int], bound: int) -> dict[str, float]:
+    """The share of each language's rows to learn from: equal parts of the bound, and what small languages leave goes to the others."""
+    shares, left = {}, bound
+    for i, lang in enumerate(sorted(rows, key=rows.__getitem__)):
+        shares[lang] = min(1.0, left / (len(rows) - i) / rows[lang])
+        left -= shares[lang] * rows[lang]
+    return shares
+
+
 def learn_languages(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageFilters:
-    """Filters from rows of (doc_id, text, lang); rows without text or language teach nothing."""
+    """Filters from rows of (doc_id, text, lang); rows without text or language teach nothing.
+
+    A language with fewer rows than its part of `training_rows` is learned from all of them.
+    """
     ship_package(labelled.sparkSession)
     known = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     rows = known.groupBy("lang").count().collect()
-    part = min(1.0, training_rows / max(sum(r["count"] for r in rows), 1))
-    if part < 1:
-        known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000))
+    thinned = {lang: part for lang, part in training_shares({r["lang"]: r["count"] for r in rows}, training_rows).items() if part < 1}
+    if thinned:
+        part = F.create_map(*(F.lit(x) for pair in thinned.items() for x in pair))[F.col("lang")]
+        known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.coalesce(part, F.lit(1.0)) * (1 << 40))
     counts = known.mapInPandas(_count, "lang string, gram long, n long").groupBy("gram", "lang").agg(F.sum("n").alias("n"))
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     languages = sorted(r["lang"] for r in rows)

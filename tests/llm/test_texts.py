@@ -3,6 +3,7 @@
 import random
 import re
 
+import pandas as pd
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -122,6 +123,13 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in language.identify_language(asked, nothing).collect()} == {"und"}
 
 
+def test_a_small_language_among_many_documents_is_learned(spark):
+    rows = [(i, "the other thing with that", "x") for i in range(3000)] + [(5000 + i, "der schnee nicht über", "y") for i in range(3)]
+    filters = language.learn_languages(spark.createDataFrame(rows, DOCS + ", lang string"), training_rows=100)
+    assert language.identify(pd.Series(["nicht der schnee", "that other thing"]), filters)["lang_pred"].tolist() == ["y", "x"]
+    assert language.training_shares({"x": 1000, "y": 10, "z": 95}, 200) == {"x": 0.095, "y": 1.0, "z": 1.0}
+
+
 def test_pieces_equal_the_library_and_round_trip(spark):
     texts = ["", None, "  two  spaces ", "a\n b", "é😀 日本語 " * 50, " ", "x" * 3000, "a  b   c", " lead", "▁x y▁z"]
     model = pieces.read_model()

@@ -30,6 +30,11 @@ MIN_SHARE = 2e-5
 #: ... and at least this part of the share it has in any other language.
 MIN_RATIO = 0.2
 UNKNOWN = "und"
+#: A text is in a language whose filter holds this share of its n-grams: texts of a learned language have 0.8 mostly,
+#: those of a related language that was not learned 0.2 to 0.4.
+MIN_HELD = 0.5
+#: Texts with fewer n-grams are too short for that share to tell.
+FEWEST_GRAMS = 20
 PIECE = 1 << 19
 
 
@@ -103,8 +108,8 @@ class LanguageFilters:
     def _places(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return grams >> np.uint64(64 - SLOTS_LOG2), grams & np.uint64((1 << SLOTS_LOG2) - 1)
 
-    def hits(self, texts: list[str | None]) -> np.ndarray:
-        """For each text and language, the n-grams the language holds, corrected for false positives."""
+    def hits(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """For each text and language, the n-grams the language holds, corrected for false positives; and each text's n-grams."""
         hits, total = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         for grams, rows in _pieces(texts):
             first, second = self._places(grams)
@@ -114,7 +119,7 @@ class LanguageFilters:
                 for i in range(w * self.width, min((w + 1) * self.width, len(self.languages))):
                     has = (found >> found.dtype.type(i % self.width)) & found.dtype.type(1)
                     hits[:, i] += np.bincount(rows, weights=has, minlength=len(texts))
-        return np.maximum(hits - self.false_positives * total[:, None], 0) / (1 - self.false_positives)
+        return np.maximum(hits - self.false_positives * total[:, None], 0) / (1 - self.false_positives), total
 
 
 def training_shares(rows: dict[str, int], bound: int) -> dict[str, float]:
@@ -151,16 +156,20 @@ def learn_languages(labelled: DataFrame, training_rows: int = TRAINING_ROWS) ->
     return LanguageFilters(languages, grams, default)
 
 
+def _have_letters(texts: list[str | None]) -> np.ndarray:
+    return np.array([any(map(str.isalpha, text or "")) for text in texts], dtype=bool)
+
+
 def identify(texts: pd.Series, filters: LanguageFilters) -> pd.DataFrame:
     """lang_pred and score of each text."""
     values = texts.tolist()
-    hits = filters.hits(values)
+    hits, _ = filters.hits(values)
     total = hits.sum(axis=1)
     if not filters.languages:
         return pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0}, index=texts.index)
     best = np.array(filters.languages, dtype=object)[hits.argmax(axis=1)]
     best[total == 0] = filters.default
-    best[[not any(map(str.isalpha, text or "")) for text in values]] = UNKNOWN
+    best[~_have_letters(values)] = UNKNOWN
     score = np.divide(hits.max(axis=1), total, out=np.zeros(len(values)), where=total > 0)
     return pd.DataFrame({"lang_pred": best, "score": score}, index=texts.index)
 
@@ -182,6 +191,23 @@ def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
         {"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")
 
 
+def in_learned_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
+    """The rows of `docs` whose text is in one of the languages, by the share of its n-grams that the best one holds.
+
+    Texts with letters that are too short to judge stay; null texts and those without a letter go.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
+
+    @F.pandas_udf("boolean")
+    def belongs(texts: pd.Series) -> pd.Series:
+        values = texts.tolist()
+        hits, total = shared.value.hits(values)
+        held = hits.max(axis=1, initial=0) >= MIN_HELD * total
+        return pd.Series(_have_letters(values) & (held | (total < FEWEST_GRAMS)), index=texts.index)
+
+    return docs.where(belongs("text"))
+
+
 def held_out(doc_id: Column) -> Column:
     """A fixed third of the documents, by id, that learning never sees."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))

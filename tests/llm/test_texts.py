@@ -8,6 +8,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from atelier.llm import language, lines, mixing, near_text, personal_data, pieces
 from atelier.llm.shingles import shingle_set
 
@@ -130,6 +131,15 @@ def test_a_small_language_among_many_documents_is_learned(spark):
     assert language.training_shares({"x": 1000, "y": 10, "z": 95}, 200) == {"x": 0.095, "y": 1.0, "z": 1.0}
 
 
+def test_corpus_keeps_texts_of_its_languages(spark):
+    english = ["the weather of tomorrow and the rest of the week", "a computer on the table next to the window"]
+    rows = [(i, english[i % 2], "en") for i in range(20)]
+    rows += [(50, "明日の天気について話しますがこのコンピュータは古いので computer と書きます", None), (51, "Hi", None), (52, "12 !?", None), (53, None, None),
+             (54, "the rest of the week next to the window", None)]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, DOCS + ", lang string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(20), 51, 54]
+
+
 def test_pieces_equal_the_library_and_round_trip(spark):
     texts = ["", None, "  two  spaces ", "a\n b", "é😀 日本語 " * 50, " ", "x" * 3000, "a  b   c", " lead", "▁x y▁z"]
     model = pieces.read_model()

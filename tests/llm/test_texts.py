@@ -140,6 +140,15 @@ def test_corpus_keeps_texts_of_its_languages(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [*range(20), 51, 54]
 
 
+def test_corpus_keeps_one_row_of_each_group(spark):
+    one, other = (" ".join(words(seed, 60)) for seed in (7, 8))
+    near = one + " end"
+    rows = [(5, one), (5, one), (5, near), (5, other), (3, near), (None, other), (None, "alone " + one[::-1]), (None, "alone " + one[::-1])]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, DOCS), "")
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(3, near), (5, other), (None, "alone " + one[::-1])], key=str)
+
+
 def test_pieces_equal_the_library_and_round_trip(spark):
     texts = ["", None, "  two  spaces ", "a\n b", "é😀 日本語 " * 50, " ", "x" * 3000, "a  b   c", " lead", "▁x y▁z"]
     model = pieces.read_model()

@@ -1,68 +1,135 @@
 """Spectral embedding of the friendship graph.
 
-The normalized Laplacian L = I - D^-1/2 A D^-1/2 of the symmetric friendship
-graph (users without friends are left out) has its smallest eigenvectors
-found by subspace iteration on I + D^-1/2 A D^-1/2: each round multiplies
-the current vectors by the graph with one join of the weighted edges and one
-grouped sum, then re-orthonormalizes them from their small Gram matrix.  The
-known first eigenvector, proportional to sqrt(degree), is projected out.
+The normalized Laplacian L = I - S with S = D^-1/2 A D^-1/2 of the symmetric
+friendship graph (users without friends are left out) has its smallest
+eigenvectors where S has its largest.  They are found in a block Krylov space:
+a block of vectors is multiplied by Chebyshev polynomials of S, each by one join
+of the weighted edges and one grouped sum, and the best eigenvectors in the
+space of all these products start the next cycle, until their residual is below
+a tolerance.  Only the Gram matrix of the products leaves Spark.  The known
+first eigenvector, proportional to sqrt(degree), is projected out.
 The embedding is the next k vectors scaled by D^-1/2, each row normalized.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atelier.operators.linalg import partition_sums
 from atelier.operators.search import _remove
 from atelier.operators.social import friend_pairs
-from atelier.session import work_dir
+from atelier.session import ship_package, work_dir
 from atelier.sources.tables import read_table
 
 COMPONENTS = 2
-ROUNDS = 30
+#: Vectors in the block besides those asked for; they make the cycles few.
+EXTRA = 10
+#: Highest polynomial of a cycle.
+DEGREE = 9
+#: Largest length of S v - theta v for a unit vector v that counts as an eigenvector.
+TOLERANCE = 1e-6
+MOST_CYCLES = 100
+
+
+def _ritz(gram: np.ndarray, block: int, k: int) -> tuple[np.ndarray, float]:
+    """Coefficients of the best `block` eigenvectors in the space of the products, and the largest residual of the first k.
 
+    `gram` is the Gram matrix of u0, the known eigenvector with value 1, and of
+    T_0(S)V to T_DEGREE(S)V.  T_j(1) = 1, so u0 has the same part in each product.
+    """
+    width = block * DEGREE
+    clear = np.eye(1 + width + block)[:, 1:]
+    clear[0] = -np.tile(gram[0, 1:1 + block], DEGREE + 1)
+    gram = clear.T @ gram @ clear
+    steps = np.zeros((DEGREE + 1, DEGREE))  # S T_0 = T_1 and S T_j = (T_j-1 + T_j+1) / 2
+    for j in range(DEGREE):
+        steps[j + 1, j] = 0.5 if j else 1.0
+        if j:
+            steps[j - 1, j] = 0.5
+    times_s = np.kron(steps, np.eye(block))
+    sizes, basis = np.linalg.eigh(gram[:width, :width])
+    keep = sizes > 1e-13 * sizes[-1]
+    basis = basis[:, keep] / np.sqrt(sizes[keep])
+    inner = basis.T @ (gram @ times_s)[:width] @ basis
+    values, vectors = np.linalg.eigh((inner + inner.T) / 2)
+    best = basis @ vectors[:, ::-1][:, :block]
+    values = values[::-1][:block]
+    rest = times_s @ best
+    rest[:width] -= best * values
+    residuals = np.sqrt(np.maximum(np.einsum("ij,ij->j", rest, gram @ rest), 0))
+    return clear[:, :width] @ best, float(residuals[:k].max())
 
-def spectral_embedding(spark: SparkSession, root: str, k: int = COMPONENTS, rounds: int = ROUNDS) -> DataFrame:
+
+def spectral_embedding(spark: SparkSession, root: str, k: int = COMPONENTS, tolerance: float = TOLERANCE) -> DataFrame:
+    """(user_id, embedding) of all users with friends; raises if the eigenvectors do not reach the tolerance.
+
+    A graph of n users has n - 1 eigenvectors to give, so fewer than k + 1 users get shorter embeddings.
+    """
+    ship_package(spark)
     state_dir = work_dir(spark, "spectral")
     pairs = friend_pairs(read_table(spark, root, "friendships"))
     degree = pairs.groupBy("user_id").agg(F.count(F.lit(1)).cast("double").alias("deg")).persist()
+    users, total_deg = degree.agg(F.count(F.lit(1)), F.sum("deg")).first()
+    if users < 2:
+        return degree.select("user_id", F.array().cast("array<double>").alias("embedding"))
     weights = (pairs.join(degree, "user_id")
                .join(degree.select(F.col("user_id").alias("friend_id"), F.col("deg").alias("deg_f")), "friend_id")
                .select("user_id", "friend_id", (1.0 / F.sqrt(F.col("deg") * F.col("deg_f"))).alias("w"))
                .persist())
-    total_deg = degree.agg(F.sum("deg")).first()[0]
-    cols = [f"v{i}" for i in range(k)]
-    # u0 = sqrt(deg) / sqrt(sum deg), the first eigenvector, projected out each round.
-    u0 = F.sqrt(F.col("deg")) / float(np.sqrt(total_deg))
-    seeds = [(F.abs(F.xxhash64(F.lit(i), F.col("user_id"))) % 100000) / 100000.0 - 0.5 for i in range(k)]
-    vecs = degree.select("user_id", "deg", *[s.alias(c) for s, c in zip(seeds, cols)])
-    path = None
-    for r in range(rounds + 1):
-        # Project out u0, then orthonormalize from the Gram matrix.
-        proj = vecs.agg(*[F.sum(F.col(c) * u0).alias(c) for c in cols]).first()
-        vecs = vecs.select("user_id", "deg", *[(F.col(c) - F.lit(proj[c]) * u0).alias(c) for c in cols])
-        g = vecs.agg(*[F.sum(F.col(a) * F.col(b)).alias(f"{a}_{b}") for a in cols for b in cols]).first()
-        G = np.array([[g[f"{a}_{b}"] for b in cols] for a in cols])
-        R = np.linalg.cholesky(G + 1e-300 * np.eye(k)).T
-        Rinv = np.linalg.inv(R)
-        vecs = vecs.select("user_id", "deg", *[
-            sum((F.col(cols[i]) * float(Rinv[i, j]) for i in range(k)), F.lit(0.0)).alias(cols[j])
-            for j in range(k)])
-        if r == rounds:
+    k = min(k, users - 1)
+    block = min(k + EXTRA, users - 1)
+    cols = [f"v{i}" for i in range(block)]
+    seeds = [(F.xxhash64(F.lit(i), F.col("user_id")) / float(2 ** 63)).alias(c) for i, c in enumerate(cols)]
+    vecs = degree.select("user_id", "deg", *seeds)
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{state_dir}/{name}")
+        return spark.read.parquet(f"{state_dir}/{name}")
+
+    def matrix(rows: pd.DataFrame) -> np.ndarray:
+        products = np.array(rows["products"].tolist(), dtype=np.float64).reshape(len(rows), block * (DEGREE + 1))
+        return np.column_stack([np.sqrt(rows["deg"].to_numpy() / total_deg), products])
+
+    def gram(rows: pd.DataFrame) -> np.ndarray:
+        found = matrix(rows)
+        return found.T @ found
+
+    for cycle in range(MOST_CYCLES):
+        # Each row has T_j(S)V in cols and T_j-1(S)V in `before`, and collects all of them in `products`.
+        state = stored(vecs.select("user_id", "deg", *cols, F.array(*[F.lit(0.0)] * block).alias("before"),
+                                   F.array(*cols).alias("products")), f"cycle={cycle}-0")
+        if cycle:
+            _remove(spark, f"{state_dir}/cycle={cycle - 1}-{DEGREE}")
+        for j in range(1, DEGREE + 1):
+            spread = (weights.join(state.select(F.col("user_id").alias("friend_id"), *cols), "friend_id")
+                      .groupBy("user_id").agg(*[F.sum(F.col("w") * F.col(c)).alias(f"s_{c}") for c in cols]))
+            following = [((1.0 if j == 1 else 2.0) * F.col(f"s_{c}") - F.col("before")[i]).alias(c) for i, c in enumerate(cols)]
+            state = stored(state.join(spread, "user_id").select(
+                "user_id", "deg", *following, F.array(*cols).alias("before"), "products")
+                .withColumn("products", F.concat("products", F.array(*cols))), f"cycle={cycle}-{j}")
+            _remove(spark, f"{state_dir}/cycle={cycle}-{j - 1}")
+        width = 1 + block * (DEGREE + 1)
+        best, residual = _ritz(partition_sums(state.select("deg", "products"), gram, width * width).reshape(width, width), block, k)
+
+        def rotated(batches: Iterator[pd.DataFrame], best: np.ndarray = best) -> Iterator[pd.DataFrame]:
+            for rows in batches:
+                found = pd.DataFrame(matrix(rows) @ best, columns=cols, index=rows.index)
+                yield pd.concat([rows[["user_id", "deg"]], found], axis=1)
+
+        kind = state.schema["user_id"].dataType.simpleString()
+        vecs = state.select("user_id", "deg", "products").mapInPandas(
+            rotated, ", ".join([f"user_id {kind}", "deg double", *(f"{c} double" for c in cols)]))
+        if residual <= tolerance:
             break
-        spread = (weights.join(vecs.select(F.col("user_id").alias("friend_id"), *cols), "friend_id")
-                  .groupBy("user_id").agg(*[F.sum(F.col("w") * F.col(c)).alias(f"s_{c}") for c in cols]))
-        stepped = (vecs.join(spread, "user_id", "left")
-                   .select("user_id", "deg", *[(F.col(c) + F.coalesce(f"s_{c}", F.lit(0.0))).alias(c) for c in cols]))
-        new_path = f"{state_dir}/round={r}"
-        stepped.write.mode("overwrite").parquet(new_path)
-        if path:
-            _remove(spark, path)
-        path = new_path
-        vecs = spark.read.parquet(path)
-    scaled = [F.col(c) / F.sqrt("deg") for c in cols]
+    else:
+        raise RuntimeError(f"the eigenvectors have a residual of {residual:.1e} after {MOST_CYCLES} cycles, above {tolerance:.1e}")
+    weights.unpersist()
+    scaled = [F.col(c) / F.sqrt("deg") for c in cols[:k]]
     norm = F.sqrt(sum((s * s for s in scaled), F.lit(0.0)))
-    return vecs.select("user_id", F.array(*[F.when(norm > 0, s / norm).otherwise(0.0) for s in scaled])
-                       .alias("embedding"))
+    return stored(vecs, "found").select("user_id", F.array(*[F.when(norm > 0, s / norm).otherwise(0.0) for s in scaled])
+                                        .alias("embedding"))

@@ -52,7 +52,7 @@ ROUNDS = 50
 MIN_PROBABILITY = 0.9
 
 
-def _spans(text: Column, kind: str, pattern: str) -> Column:
+def found_spans(text: Column, kind: str, pattern: str) -> Column:
     """The matches of a pattern as (kind, start, end, value), in code points.
 
     Splitting at the pattern gives the text between matches, whose lengths and
@@ -106,9 +106,9 @@ def candidate_spans(docs: DataFrame) -> DataFrame:
     has = {"email": F.contains(text, F.lit("@")), "phone": F.contains(text, F.lit("+"))}
     digit = text.rlike("[0-9]")
     none = F.expr("cast(array() as array<struct<kind:string,start:int,end:int,value:string>>)")
-    rules = F.concat(*(F.when(has.get(kind, digit), F.filter(_spans(text, kind, RULES[kind]), _holds)).otherwise(none) for kind in KINDS))
+    rules = F.concat(*(F.when(has.get(kind, digit), F.filter(found_spans(text, kind, RULES[kind]), _holds)).otherwise(none) for kind in KINDS))
     further = {"email": text.rlike(r"[(\[ ]dot[)\] ]"), "phone": digit}
-    proposed = F.concat(*(F.when(further[kind], _spans(text, kind, pattern)).otherwise(none) for kind, pattern in PROPOSALS.items()))
+    proposed = F.concat(*(F.when(further[kind], found_spans(text, kind, pattern)).otherwise(none) for kind, pattern in PROPOSALS.items()))
     free = lambda span: ~F.exists("_rules", lambda rule: (rule["start"] < span["end"]) & (span["start"] < rule["end"]))
     return docs.withColumn("_rules", rules).withColumn("_proposed", F.when(further["phone"] | further["email"], F.filter(proposed, free)).otherwise(none)) \
         .withColumn("_spans", F.concat(F.transform("_rules", lambda s: _judged(s, text, True)),

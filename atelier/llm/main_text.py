@@ -38,6 +38,10 @@ FURNITURE = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "bread
              "complementary", "consent", "contentinfo", "cookie", "cookies", "discussion", "disqus", "footer", "login", "menu", "modal",
              "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promoted", "related", "replies",
              "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Furniture whatever it holds: readers' comments and links to other articles often come as articles of their own.
+ASIDE_NAMES = {"comment", "comments", "discussion", "disqus", "related", "replies"}
+#: Names with one of these tell a state or a layout, such as `has-sidebar`, not what the element is.
+STATES = {"active", "closed", "disabled", "enabled", "has", "is", "no", "open", "with", "without"}
 #: These name furniture only outside the article, which has a header of its own.
 HEADERS = {"header", "masthead"}
 
@@ -45,6 +49,7 @@ HEADERS = {"header", "masthead"}
 IN_FURNITURE = 20.0
 OUTSIDE_MAIN = 8.0
 IN_MAIN = 6.0
+NO_MAIN = 1.5
 LINKED_TEXT = 3.0
 PER_WORD, MOST_FOR_WORDS = 0.1, 4.0
 HEADING = 1.0
@@ -57,6 +62,7 @@ class Block:
     linked: float
     parent: int
     furniture: bool
+    named: bool  # furniture by class or id alone
     main: bool
     heading: bool
 
@@ -67,16 +73,16 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]
+        self.open: list[tuple[str, int, bool, bool, bool, bool]] = [("", 0, False, False, False, False)]
         self.parts: list[str] = []
         self.linked = self.links = self.count = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            tag, number, furniture, main, _ = next(x for x in reversed(self.open) if x[0] not in INLINE)
+            tag, _, furniture, named, main, _ = next(x for x in reversed(self.open) if x[0] not in INLINE)
             parent = next((x[1] for x in reversed(self.open) if x[0] not in INLINE and x[0] not in UNCLOSED), 0)
-            self.blocks.append(Block(text, min(1.0, self.linked / len(text)), parent, furniture, main, bool(re.fullmatch("h[1-6]", tag))))
+            self.blocks.append(Block(text, min(1.0, self.linked / len(text)), parent, furniture, named, main, bool(re.fullmatch("h[1-6]", tag))))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -93,13 +99,17 @@ class _Blocks(HTMLParser):
             self.links = 0
         elif tag == "a":
             self.links += 1
-        _, _, furniture, main, silent = self.open[-1]
+        _, _, furniture, named, main, silent = self.open[-1]
         main = main or tag in MAIN
-        names = {word for key, value in attrs if key in ("class", "id", "role") for word in re.split(r"[^a-z]+", (value or "").lower())}
-        furniture = furniture or tag in ASIDE or bool(names & FURNITURE) or any(key == "hidden" for key, _ in attrs) \
-            or not main and (tag in HEADERS or bool(names & HEADERS))
+        names: set[str] = set()
+        for name in " ".join(value or "" for key, value in attrs if key in ("class", "id", "role")).lower().split():
+            words = set(re.split(r"[^a-z]+", name))
+            names |= set() if words & STATES else words
         self.count += 1
-        self.open.append((tag, self.count, furniture and tag not in ("html", "body"), main, silent or tag in SILENT))
+        if tag not in ("html", "body"):
+            furniture = furniture or tag in ASIDE or bool(names & ASIDE_NAMES) or any(key == "hidden" for key, _ in attrs) or tag in HEADERS and not main
+            named = named or bool(names & FURNITURE) or not main and bool(names & HEADERS)
+        self.open.append((tag, self.count, furniture, named, main, silent or tag in SILENT))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -111,7 +121,7 @@ class _Blocks(HTMLParser):
             del self.open[at:]
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][4]:
+        if not self.open[-1][5]:
             self.parts.append(data)
             if self.links:
                 self.linked += len(data)
@@ -131,13 +141,20 @@ def page_blocks(html: str | None) -> list[Block]:
 
 
 def label_costs(blocks: list[Block]) -> list[tuple[float, float]]:
-    """For each block, the cost of calling it content and that of calling it boilerplate."""
-    has_main = any(block.main and not block.furniture for block in blocks)
+    """For each block, the cost of calling it content and that of calling it boilerplate.
+
+    A name on a wrapper never outweighs the only article inside it.  Where a page
+    marks no article, its blocks are content unless links or markup speak against them.
+    """
+    plain = any(block.main and not block.furniture and not block.named for block in blocks)
+    has_main = plain or any(block.main and not block.furniture for block in blocks)
     costs = []
     for block in blocks:
-        words = min(MOST_FOR_WORDS, PER_WORD * (block.text.count(" ") + 1)) * (1 - block.linked)
-        content = LINKED_TEXT * block.linked + IN_FURNITURE * block.furniture + OUTSIDE_MAIN * (has_main and not block.main)
-        costs.append((content + (0 if has_main else 1), words + IN_MAIN * block.main + HEADING * block.heading))
+        furniture = block.furniture or block.named and (plain or not block.main)
+        own = 1 - block.linked
+        words = min(MOST_FOR_WORDS, PER_WORD * (block.text.count(" ") + 1)) * own + (0 if has_main else NO_MAIN * own)
+        content = LINKED_TEXT * block.linked + IN_FURNITURE * furniture + OUTSIDE_MAIN * (has_main and not block.main)
+        costs.append((content, words + IN_MAIN * block.main + HEADING * block.heading))
     return costs
 
 

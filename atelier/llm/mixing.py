@@ -29,10 +29,16 @@ BIN_SHIFTS = (42, 32, 0)
 
 
 def sized(docs: DataFrame) -> DataFrame:
-    """`docs` with _size (its words; 0 for null) and _random, a number in (0, 1) that depends on id and text."""
-    number = (F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    """`docs` with _size (its words; 0 for null) and _mark, which tells apart rows that differ in id or text."""
     return docs.withColumns({"_size": F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long"),
-                             "_random": number})
+                             "_mark": F.xxhash64("doc_id", "text")})
+
+
+def with_random(rows: DataFrame) -> DataFrame:
+    """`rows` with _random, a number in (0, 1) from _mark; rows with equal marks are numbered, so each has its own."""
+    again = F.row_number().over(Window.partitionBy("_mark").orderBy(F.lit(0)))
+    number = (F.pmod(F.xxhash64("_mark", again), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    return rows.withColumn("_random", number).drop("_mark")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: float = TOTAL_SHARE,
@@ -107,7 +113,7 @@ def sampling_plan(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    """`rows` (see `sized`) with source_size, target and copies, the times the mix repeats each document."""
+    """`rows` (see `sized` and `with_random`) with source_size, target and copies, the times the mix repeats each document."""
     picked = (F.col("_rank") < F.col("_below")) | (F.col("_rank") == F.col("_closing"))
     copies = F.col("_whole") + F.coalesce(picked, F.col("_rank") == F.col("_closing"), F.lit(False)).cast("long")
     return _ranked(rows, plan).withColumn("copies", copies).drop("_whole", "_open", "_rank", "_below", "_closing", "_random")
@@ -121,17 +127,18 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     their source has certain copies.  An empty table gives an empty mix.
     """
     folder = work_dir(docs.sparkSession, "mixing")
-    sized(docs).select("source", "_size", "_random").write.parquet(f"{folder}/sizes")
+    with_random(sized(docs).select("source", "_size", "_mark")).write.parquet(f"{folder}/sizes")
     plan = sampling_plan(docs.sparkSession.read.parquet(f"{folder}/sizes"), folder)
-    own = docs.select(F.struct("*").alias("_row"), "doc_id", "text", "source")
-    return with_copies(sized(own), plan).where("copies > 0").withColumn(
+    own = sized(docs.select(F.struct("*").alias("_row"), "doc_id", "text", "source")).drop("doc_id", "text")
+    return with_copies(with_random(own), plan).where("copies > 0").withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_row.*")
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document the mix takes, with its source's size and target."""
     folder = work_dir(spark, "mixing")
-    sized(read_table(spark, sf_dir, "documents")).select("doc_id", "source", "_size", "_random").write.parquet(f"{folder}/sizes")
+    sizes = sized(read_table(spark, sf_dir, "documents")).select("doc_id", "source", "_size", "_mark")
+    with_random(sizes).write.parquet(f"{folder}/sizes")
     rows = spark.read.parquet(f"{folder}/sizes")
     return with_copies(rows, sampling_plan(rows, folder)).select(
         "doc_id", F.col("_size").alias("size"), "source_size", "target", (F.col("_size") * F.col("copies")).alias("taken"))

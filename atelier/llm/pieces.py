@@ -30,6 +30,8 @@ SPACE = "▁"
 UNITS = re.compile(" +[^ ]*")
 #: Units a task remembers before it starts afresh.
 REMEMBERED = 100_000
+#: Texts whose ids a task holds at once.
+HELD = 200
 
 
 class Encoder(dict):
@@ -69,8 +71,8 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
-    """`docs` with piece_ids, n_pieces and exact, whether decoding the ids gives the text again.
+def encode_pieces(docs: DataFrame, model: bytes, check: bool = True) -> DataFrame:
+    """`docs` with piece_ids, n_pieces and exact, whether decoding the ids gives the text again (null without `check`).
 
     A null or empty text has no pieces.  The only texts that do not come back
     are those with the character U+2581, which models use for the space.
@@ -83,10 +85,11 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     @F.pandas_udf(kind)
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(shared.value)
-        for texts in batches:
-            ids = [encoder.encode(text or "") for text in texts]
-            exact = [encoder.decode(own) == (text or "") for own, text in zip(ids, texts, strict=True)]
-            yield pd.DataFrame({"ids": ids, "n": list(map(len, ids)), "exact": exact})
+        for batch in batches:
+            for texts in (batch.iloc[i:i + HELD] for i in range(0, len(batch), HELD)):
+                ids = [encoder.encode(text or "") for text in texts]
+                exact = [encoder.decode(own) == (text or "") if check else None for own, text in zip(ids, texts, strict=True)]
+                yield pd.DataFrame({"ids": ids, "n": list(map(len, ids)), "exact": exact})
 
     return docs.withColumn("_found", encode("text")).withColumns(
         {"piece_ids": F.col("_found.ids"), "n_pieces": F.col("_found.n"), "exact": F.col("_found.exact")}).drop("_found")

@@ -13,6 +13,19 @@ from atelier.session import work_dir
 VECTORS = "vec_id long, embedding array<float>, label int"
 
 
+def test_names_of_wrappers_do_not_lose_an_article():
+    words = " ".join(["word"] * 60)
+    for page in (f'<article class="post share-enabled"><p>{words}</p></article>', f'<div class="layout has-sidebar"><main><p>{words}</p></main></div>',
+                 f'<div class="banner-page"><main><p>{words}</p></main></div><nav><a href="/">Home</a></nav>',
+                 f'<article><p>{words}</p></article><section id="comments"><article><p>{words}</p></article></section>'):
+        assert main_text.main_text(page) == words
+
+
+def test_short_pages_without_an_article_keep_their_text():
+    assert main_text.main_text("<p>Hello world.</p>") == "Hello world."
+    assert main_text.main_text('<ul><li>one</li><li>two</li></ul><ul class="menu"><li><a href="/">Home</a></li></ul>') == "one\n\ntwo"
+
+
 def test_main_text():
     page = """<html><head><title>T</title><script>var a = "</p>";</script></head><body><header>Site</header><nav><a href="/">Home</a></nav>
       <div class="cookie-notice">We use cookies and many other things on this site every day.</div>

@@ -69,6 +69,13 @@ def test_source_targets(spark):
     assert got == pytest.approx({"a": 200.0, "b": 5800 / 3, "c": 2900 / 3, None: 200.0})
 
 
+def test_equal_rows_are_taken_one_by_one(spark, tmp_path):
+    spark.createDataFrame([(1, "a b c d e f g h i j", "one", None)] * 1000, "doc_id long, text string, source string, lang string") \
+        .write.parquet(f"{tmp_path}/documents.parquet")
+    rows = mixing.document_mix(spark, str(tmp_path)).collect()
+    assert {r.target for r in rows} == {15_000.0} and abs(sum(r.taken for r in rows) - 15_000) <= 10
+
+
 def test_mix_comes_near_its_targets(spark):
     draw = random.Random(3)
     rows = [(i, " w" * draw.randint(0, 60), draw.choice(["a", "a", "a", "b", "c", None])) for i in range(1500)] + [(9999, None, "d")]

@@ -2,8 +2,8 @@
 
 Sufficient statistics (counts, sums, Gram matrices) are computed where the
 rows live: each partition reduces its rows to one small NumPy array in an
-Arrow-batched `mapInPandas`, and only those partials (partitions x d^2
-numbers, independent of the row count) come back to be added up.  Fitted
+Arrow-batched `mapInPandas`, one task adds these up as they come in, and only
+their sum comes back.  Fitted
 parameters are applied to rows again inside Spark, by expressions or
 per-batch NumPy.
 """
@@ -36,11 +36,11 @@ def partition_sums(df: DataFrame, fn: Callable[[pd.DataFrame], np.ndarray], size
                 acc += np.asarray(fn(pdf), dtype=np.float64).ravel()
         yield pd.DataFrame({"s": [acc.tolist()]})
 
-    parts = df.mapInPandas(reduce_batches, "s array<double>").collect()
-    total = np.zeros(size, dtype=np.float64)
-    for r in parts:
-        total += np.asarray(r["s"], dtype=np.float64)
-    return total
+    def add_up(batches):
+        yield pd.DataFrame({"s": [sum((part for pdf in batches for part in pdf["s"]), np.zeros(size)).tolist()]})
+
+    parts = df.mapInPandas(reduce_batches, "s array<double>").repartition(1).mapInPandas(add_up, "s array<double>")
+    return np.array(parts.collect()[0]["s"], dtype=np.float64)
 
 
 def moments(df: DataFrame, vec_col: str, d: int, shift: np.ndarray | None = None):

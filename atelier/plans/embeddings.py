@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from atelier.operators import clustering as CL
@@ -39,9 +39,14 @@ def _all_rows(spark: SparkSession, root: str) -> DataFrame:
         "vec_id", F.transform("embedding", lambda x: x.cast("double")).alias("vec"), "label")
 
 
+def complete(vector: str) -> Column:
+    """Whether a vector is there and holds neither NULL nor NaN."""
+    return F.col(vector).isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x))
+
+
 def embeddings(spark: SparkSession, root: str) -> DataFrame:
-    """The rows that have a vector."""
-    return _all_rows(spark, root).where(F.col("vec").isNotNull())
+    """The rows that have a complete vector; no model learns from or scores the others."""
+    return _all_rows(spark, root).where(complete("vec"))
 
 
 def _split(df: DataFrame):
@@ -416,8 +421,7 @@ def standardize_embeddings(spark: SparkSession, root: str) -> DataFrame:
     A vector that is NULL or holds a NULL or NaN stays as a row with a NULL
     result and has no part in the statistics."""
     rows = _all_rows(spark, root)
-    complete = F.forall("vec", lambda x: x.isNotNull() & ~F.isnan(x))
-    e = rows.where(complete)
+    e = rows.where(complete("vec"))
     d = LA.dim_of(e, "vec")
     _, mean, cov = LA.mean_and_covariance(e, "vec", d, ddof=0)
     sd = np.sqrt(np.maximum(np.diag(cov), 0.0))
@@ -425,7 +429,7 @@ def standardize_embeddings(spark: SparkSession, root: str) -> DataFrame:
     s = F.array(*[F.lit(float(x)) for x in sd])
     z = F.zip_with(F.zip_with(F.col("vec"), m, lambda x, mu: x - mu), s,
                    lambda c, sdv: F.when(sdv > 0, c / sdv).otherwise(F.lit(0.0)))
-    return rows.select("vec_id", F.when(complete, z).alias("embedding"))
+    return rows.select("vec_id", F.when(complete("vec"), z).alias("embedding"))
 
 
 def whitened_components(spark: SparkSession, root: str, k: int = WHITENED_COMPONENTS) -> DataFrame:

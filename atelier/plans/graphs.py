@@ -17,9 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from atelier.operators.clustering import assign_clusters, lloyd, relabel_by_size
 from atelier.operators.linalg import partition_sums
 from atelier.operators.search import _remove
 from atelier.operators.social import friend_pairs
@@ -34,6 +37,9 @@ DEGREE = 9
 #: Largest length of S v - theta v for a unit vector v that counts as an eigenvector.
 TOLERANCE = 1e-6
 MOST_CYCLES = 100
+COMMUNITIES = 10
+#: Communities need directions, not digits.
+COMMUNITY_TOLERANCE = 0.02
 
 
 def _ritz(gram: np.ndarray, block: int, k: int) -> tuple[np.ndarray, float]:
@@ -133,3 +139,30 @@ def spectral_embedding(spark: SparkSession, root: str, k: int = COMPONENTS, tole
     norm = F.sqrt(sum((s * s for s in scaled), F.lit(0.0)))
     return stored(vecs, "found").select("user_id", F.array(*[F.when(norm > 0, s / norm).otherwise(0.0) for s in scaled])
                                         .alias("embedding"))
+
+
+def friend_communities(spark: SparkSession, root: str, k: int = COMMUNITIES) -> DataFrame:
+    """(user_id, community, size): the users of the friendship graph in k groups that are mostly friends among themselves.
+
+    Users are clustered by k-means over their spectral embedding in k - 1
+    dimensions.  Where users coincide and leave clusters empty, those farthest
+    from their centres start clusters of their own; fewer than k users get one
+    each.  Communities are numbered by size, then by their smallest user.
+    """
+    path = f"{work_dir(spark, 'communities')}/embedding"
+    spectral_embedding(spark, root, k - 1, COMMUNITY_TOLERANCE).write.parquet(path)
+    users = spark.read.parquet(path).persist()
+    if users.isEmpty():
+        return users.select("user_id", F.lit(0).alias("community"), F.lit(0).cast("long").alias("size"))
+    start = KMeans(k=k, seed=1, initSteps=5, maxIter=20).fit(users.select(array_to_vector("embedding").alias("features"))).clusterCenters()
+    centres, _ = lloyd(users, "embedding", [list(map(float, c)) for c in start], max_rounds=20)
+    assigned = assign_clusters(users, "embedding", centres).persist()
+    missing = k - assigned.select("cluster").distinct().count()
+    if missing:
+        nearest = F.row_number().over(Window.partitionBy("cluster").orderBy("sq_dist", "user_id"))
+        alone = [r.user_id for r in assigned.withColumn("near", nearest).where("near > 1").orderBy(F.desc("sq_dist"), "user_id").limit(missing).collect()]
+        own = F.array_position(F.array(*map(F.lit, alone)), F.col("user_id")) if alone else F.lit(0)
+        assigned = assigned.withColumn("cluster", F.when(own > 0, own + k - 1).otherwise(F.col("cluster")).cast("int"))
+    found = relabel_by_size(assigned.select("user_id", "cluster"), tie_col="user_id")
+    sizes = found.groupBy("cluster").agg(F.count("*").alias("size"))
+    return found.join(F.broadcast(sizes), "cluster").select("user_id", F.col("cluster").alias("community"), "size")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from atelier.functions.geo import haversine_m, vincenty_udf
 from atelier.operators import clustering as CL
 from atelier.operators.knn import knn_join
+from atelier.operators.percentiles import percentile
 from atelier.session import work_dir
 from atelier.sources.tables import read_table
 
@@ -210,6 +211,42 @@ def spherical_error_report(spark: SparkSession, root: str) -> DataFrame:
     return errors.select("messid", "error_m", F.lit(p80).cast("double").alias("p80_m"))
 
 
+def compare_locators(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and 80th percentile error of three ways to locate messages of devices not trained on; the best is marked.
+
+    `centroid` takes the mean place of the stations heard, `mean` and
+    `inverse_distance` the places of the nearest fingerprints of other devices.
+    """
+    receptions, positions = _receptions(spark, root), _positions(spark, root)
+    truth = true_positions(positions)
+    folder = work_dir(spark, "locators")
+    fingerprint_vectors(receptions).join(truth.select("messid"), "messid", "left_semi").write.parquet(f"{folder}/vectors")
+    train = spark.read.parquet(f"{folder}/vectors")
+    near = knn_join(train.select(F.col("messid").alias("qid"), "vec", F.col("did").alias("grp")),
+                    train.select(F.col("messid").alias("pid"), "vec", F.col("did").alias("grp")), NEIGHBOURS, exclude_group=True)
+    placed = near.join(truth.withColumnRenamed("messid", "pid"), "pid")
+    # at distance 0 the weights would be infinite: then only those neighbours count, equally
+    weight = F.when(F.col("distance") == 0, 1.0)
+    away = F.when(F.col("distance") > 0, 1 / F.col("distance"))
+
+    def weighted(c: str):
+        return F.coalesce(F.sum(weight * F.col(c)) / F.sum(weight), F.sum(away * F.col(c)) / F.sum(away))
+
+    guesses = placed.groupBy(F.col("qid").alias("messid")).agg(F.struct(F.avg("lat").alias("lat"), F.avg("lng").alias("lng")).alias("mean"),
+                                                               F.struct(weighted("lat").alias("lat"), weighted("lng").alias("lng")).alias("inverse_distance"))
+    error = lambda lat, lng: haversine_m(F.col("lat"), F.col("lng"), lat, lng)
+    centroid = centroid_estimates(receptions, positions).select(F.lit("centroid").alias("method"), error(F.col("est_lat"), F.col("est_lng")).alias("error_m"))
+    others = truth.join(guesses, "messid").select(F.explode(F.create_map(
+        *(x for m in ("mean", "inverse_distance") for x in (F.lit(m), error(F.col(m)["lat"], F.col(m)["lng"]))))).alias("method", "error_m"))
+    centroid.unionByName(others).write.parquet(f"{folder}/errors")
+    errors = spark.read.parquet(f"{folder}/errors")
+    means = {r["method"]: r for r in errors.groupBy("method").agg(F.count("*").alias("n"), F.avg("error_m").alias("mean")).collect()}
+    worst = {m: percentile(errors.where(F.col("method") == m), "error_m", 0.8) for m in ("centroid", "mean", "inverse_distance")}
+    least = min((p for p in worst.values() if p is not None), default=None)
+    rows = [(m, means[m]["n"] if m in means else 0, means[m]["mean"] if m in means else None, p, p is not None and p == least) for m, p in worst.items()]
+    return spark.createDataFrame(rows, "method string, n long, mean_error_m double, p80_error_m double, best boolean")
+
+
 SPHERICAL_ERROR_REPORT_SQL = """
 WITH t AS (SELECT messid, avg(lat) AS lat, avg(lng) AS lng FROM positions GROUP BY messid),
 s AS (SELECT messid, avg(bs_lat) AS elat, avg(bs_lng) AS elng

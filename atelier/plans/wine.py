@@ -8,12 +8,14 @@ tables, and are what the tests compare against.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atelier.operators import relational as R
+from atelier.operators.tables import insert_rows
 from atelier.session import work_dir
 from atelier.sources.tables import read_table
 
@@ -232,3 +234,45 @@ both_sides AS (SELECT *, true AS live FROM u UNION ALL SELECT *, false FROM c)
 SELECT nb, nom, prenom, type, bool_or(live) AS in_view, bool_or(NOT live) AS in_snapshot
 FROM both_sides WHERE type IN ('restaurant', 'grossiste') GROUP BY ALL
 """
+
+
+LATER_PURCHASES = "2015-01-01"
+
+
+def append_new_sales(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Append later purchases to the purchase table, and show which idle clients they win.
+
+    A stored snapshot keeps the clients that had no purchase before; a view
+    follows the purchase table.  The catalog tables lie in `database`, by
+    default one of its own for every run.
+    """
+    database = database or f"wine_sales_{uuid.uuid4().hex[:12]}"
+    folder = work_dir(spark, "wine-append")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    purchases = relation(spark, root, "purchase")
+    later = F.coalesce(F.col("dates") >= F.lit(LATER_PURCHASES).cast("date"), F.lit(False))
+    R.write_catalog_table(spark, relation(spark, root, "client"), database, "client", f"{folder}/client")
+    R.write_catalog_table(spark, purchases.where(~later), database, "purchase", f"{folder}/purchase")
+    count = lambda name: spark.table(f"`{database}`.purchase").groupBy("nb").agg(F.count("*").alias(name))
+    count("old_purchases").write.parquet(f"{folder}/before")
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.idle_clients AS SELECT * FROM `{database}`.client c "
+              f"WHERE NOT EXISTS (SELECT 1 FROM `{database}`.purchase p WHERE p.nb = c.nb)")
+    R.write_catalog_table(spark, spark.table(f"`{database}`.idle_clients"), database, "idle_snapshot", f"{folder}/snapshot")
+    insert_rows(spark, f"`{database}`.purchase", purchases.where(later))
+
+    idle = lambda table, name: spark.table(f"`{database}`.{table}").select("nb").distinct().withColumn(name, F.lit(True))
+    joined = spark.table(f"`{database}`.client").where("nb is not null").join(spark.read.parquet(f"{folder}/before"), "nb", "left") \
+        .join(count("all_purchases"), "nb", "left").join(idle("idle_snapshot", "in_snapshot"), "nb", "left").join(idle("idle_clients", "in_view"), "nb", "left") \
+        .na.fill(0, ["old_purchases", "all_purchases"]).na.fill(False, ["in_snapshot", "in_view"])
+    return joined.select("nb", "nom", "prenom", "type", "old_purchases", (F.col("all_purchases") - F.col("old_purchases")).alias("new_purchases"),
+                         "in_snapshot", "in_view")
+
+
+APPEND_NEW_SALES_SQL = """
+WITH c AS (SELECT DISTINCT nb, nom, prenom, type FROM wine_sales WHERE nb IS NOT NULL),
+p AS (SELECT DISTINCT nv, dates, lieu, qte, nb FROM wine_sales WHERE nv IS NOT NULL AND nb IS NOT NULL),
+n AS (SELECT nb, count(*) AS every, count(*) FILTER (WHERE dates >= DATE '2015-01-01') AS new FROM p GROUP BY nb)
+SELECT c.nb, nom, prenom, type, coalesce(every - new, 0) AS old_purchases, coalesce(new, 0) AS new_purchases,
+       coalesce(every - new, 0) = 0 AS in_snapshot, coalesce(every, 0) = 0 AS in_view
+FROM c LEFT JOIN n ON c.nb = n.nb
+"""

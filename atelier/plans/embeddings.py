@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from atelier.operators import clustering as CL
 from atelier.operators import linalg as LA
 from atelier.operators.knn import knn_join
+from atelier.operators.models import reloaded
 from atelier.sources.tables import read_table
 
 VOTE_NEIGHBOURS = 5
@@ -476,7 +477,7 @@ def embedding_classifiers(spark: SparkSession, root: str, mlp_epochs: int = 150)
     }
     parts = []
     for name, est in models.items():
-        pred = est.fit(tr).transform(te)
+        pred = reloaded(spark, est.fit(tr)).transform(te)
         parts.append(pred.select(F.lit(name).alias("model"), "vec_id",
                                  back[F.col("prediction")].cast("int").alias("prediction")))
     d = LA.dim_of(train, "vec")

@@ -586,6 +586,13 @@ def ward_linkage(spark: SparkSession, root: str, k: int = WARD_CLUSTERS) -> Data
             .select("vec_id", "cluster", F.lit(height).cast("double").alias("cut_height")))
 
 
+def ward_merge_table(spark: SparkSession, root: str) -> DataFrame:
+    """Which clusters of the embeddings merge in which order, at what height and size, as a dendrogram needs it."""
+    from atelier.operators import hierarchy as HC
+
+    return HC.merge_table(spark, embeddings(spark, root).select(F.col("vec_id").alias("id"), "vec"))
+
+
 SUGGESTED_CUTS = 3
 
 

@@ -41,6 +41,8 @@ STATION_CLUSTERS = 5
 HOLDOUT_SEED = 7
 # A station catalog above this many rows is joined rather than broadcast.
 MAX_BROADCAST_STATIONS = 100_000
+#: A station farther than this from every message it heard is not where the survey puts it.
+MAX_HEARING_M = 100_000.0
 
 
 def _receptions(spark, root):
@@ -476,3 +478,73 @@ def position_mlp_regressor(spark: SparkSession, root: str, epochs: int = 150) ->
     scored = LA.apply_rows(test, "x", lambda X: mu + sd * NN.predict(X, params, acts), "p")
     return scored.select("messid", F.col("p")[0].alias("pred_lat"), F.col("p")[1].alias("pred_lng"),
                          haversine_m(F.col("lat"), F.col("lng"), F.col("p")[0], F.col("p")[1]).alias("error_m"))
+
+
+def message_places(positions: DataFrame) -> DataFrame:
+    """(messid, lat, lng): the mean position of each located message."""
+    return positions.groupBy("messid").agg(F.avg("lat").alias("lat"), F.avg("lng").alias("lng"))
+
+
+def device_travel(spark: SparkSession, root: str) -> DataFrame:
+    """Metres that each device travelled per UTC day, and its longest leg.
+
+    Messages are ordered within a day, and days are linked by their first and
+    last message, so a device with very many messages is spread over its days.
+    """
+    heard = _receptions(spark, root).groupBy("did", "messid").agg(F.min("time_ux").alias("time"))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("time") / 86_400_000).cast("int"))
+    placed = heard.join(message_places(_positions(spark, root)), "messid").withColumn("day", day)
+    leg = lambda before, at: haversine_m(before["lat"], before["lng"], at["lat"], at["lng"])
+    at = F.struct("time", "messid", "lat", "lng")
+    before = F.lag(at).over(Window.partitionBy("did", "day").orderBy("time", "messid"))
+    days = (placed.select("did", "day", at.alias("at"), before.alias("before")).withColumn("leg", leg(F.col("before"), F.col("at")))
+            .groupBy("did", "day").agg(F.count("*").alias("n_messages"), F.sum("leg").alias("total"), F.max("leg").alias("longest"),
+                                       F.min("at").alias("first"), F.max("at").alias("last")))
+    yesterday = F.lag("last").over(Window.partitionBy("did").orderBy("day"))
+    zero = F.lit(0.0)
+    return (days.withColumn("yesterday", yesterday).withColumn("arrival", leg(F.col("yesterday"), F.col("first")))
+            .select("did", "day", "n_messages", (F.coalesce("total", zero) + F.coalesce("arrival", zero)).alias("distance_m"),
+                    F.greatest("longest", "arrival", zero).alias("longest_leg_m")))
+
+
+_HAVERSINE_SQL = """12742000 * asin(sqrt(pow(sin(radians({b}lat - {a}lat) / 2), 2)
+       + cos(radians({a}lat)) * cos(radians({b}lat)) * pow(sin(radians({b}lng - {a}lng) / 2), 2)))"""
+
+DEVICE_TRAVEL_SQL = """
+WITH place AS (SELECT messid, avg(lat) AS lat, avg(lng) AS lng FROM positions GROUP BY messid),
+heard AS (SELECT did, messid, min(time_ux) AS t FROM receptions GROUP BY did, messid),
+legs AS (
+  SELECT did, CAST(epoch_ms(CAST(floor(t) AS BIGINT)) AS DATE) AS day, lat, lng,
+         lag(lat) OVER w AS old_lat, lag(lng) OVER w AS old_lng
+  FROM heard JOIN place USING (messid) WINDOW w AS (PARTITION BY did ORDER BY t, messid)),
+far AS (SELECT did, day, """ + _HAVERSINE_SQL.format(a="old_", b="") + """ AS leg FROM legs)
+SELECT did, day, count(*) AS n_messages, coalesce(sum(leg), 0.0) AS distance_m, coalesce(max(leg), 0.0) AS longest_leg_m
+FROM far GROUP BY did, day
+"""
+
+
+def find_misplaced_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Each station with the centre of the messages it heard; `misplaced` where
+    its stored coordinates are too far from all of them."""
+    receptions = _receptions(spark, root)
+    per_station = receptions.groupBy("bsid").agg(F.min(F.struct("bs_lat", "bs_lng")).alias("stored"))
+    heard = receptions.select("bsid", "messid").distinct().join(message_places(_positions(spark, root)), "messid")
+    distance = haversine_m(F.col("stored.bs_lat"), F.col("stored.bs_lng"), F.col("lat"), F.col("lng"))
+    found = heard.join(per_station, "bsid").groupBy("bsid").agg(
+        F.count("*").alias("n_messages"), F.avg("lat").alias("est_lat"), F.avg("lng").alias("est_lng"), F.min(distance).alias("nearest_m"))
+    return per_station.select("bsid").join(found, "bsid", "left").select(
+        "bsid", F.coalesce("n_messages", F.lit(0)).alias("n_messages"), "est_lat", "est_lng", "nearest_m",
+        (F.col("nearest_m") > MAX_HEARING_M).alias("misplaced"))
+
+
+FIND_MISPLACED_STATIONS_SQL = """
+WITH place AS (SELECT messid, avg(lat) AS lat, avg(lng) AS lng FROM positions GROUP BY messid),
+station AS (SELECT bsid, min((bs_lat, bs_lng)) AS c FROM receptions GROUP BY bsid),
+far AS (
+  SELECT s.bsid, p.lat, p.lng, c[1] AS s_lat, c[2] AS s_lng
+  FROM station s LEFT JOIN (SELECT DISTINCT bsid, messid FROM receptions) r ON r.bsid = s.bsid
+  LEFT JOIN place p ON p.messid = r.messid)
+SELECT bsid, count(lat) AS n_messages, avg(lat) AS est_lat, avg(lng) AS est_lng,
+       min(""" + _HAVERSINE_SQL.format(a="s_", b="") + """) AS nearest_m, nearest_m > 100000 AS misplaced
+FROM far GROUP BY bsid
+"""

@@ -13,7 +13,6 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,22 +30,23 @@ UNITS = re.compile(" +[^ ]*")
 #: Units a task remembers before it starts afresh.
 REMEMBERED = 100_000
 #: Texts whose ids a task holds at once.
-HELD = 200
+HELD = 50
 
 
 class Encoder(dict):
-    """Ids per unit, filled on demand."""
+    """Ids per unit as packed 32-bit numbers, filled on demand."""
 
     def __init__(self, model: bytes) -> None:
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = map(self.library.id_to_piece, range(self.library.get_piece_size()))
         self.separable = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in pieces)
 
-    def __missing__(self, unit: str) -> list[int]:
+    def __missing__(self, unit: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
         # the library puts a space before every text, which stands for the unit's first
-        self[unit] = found = self.library.encode(unit[1:]) if unit != " " else [self.library.piece_to_id(SPACE)]
+        ids = self.library.encode(unit[1:]) if unit != " " else [self.library.piece_to_id(SPACE)]
+        self[unit] = found = np.array(ids, dtype=np.int32).tobytes()
         return found
 
     def encode(self, text: str) -> np.ndarray:
@@ -54,7 +54,7 @@ class Encoder(dict):
         if not self.separable:
             return np.array(self.library.encode(text), dtype=np.int32)
         units = UNITS.findall(" " + text) if text else []
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, units)), dtype=np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, units)), dtype=np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         return self.library.decode(ids.tolist())

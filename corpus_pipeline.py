@@ -52,8 +52,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their piece ids."""
-    return encode_pieces(docs, read_model(), check=False)
+    """Documents with their piece ids, and whether these give the text again."""
+    return encode_pieces(docs, read_model())
 
 
 STAGES = [

@@ -167,3 +167,7 @@ def test_pieces_equal_the_library_and_round_trip(spark):
     back = {r.doc_id: r.text for r in pieces.decode_pieces(coded.drop("text"), model).collect()}
     assert [back[i] for i in range(9)] == [text or "" for text in texts[:9]]
 
+
+def test_the_pipeline_checks_its_pieces(spark):
+    docs = spark.createDataFrame([(1, "a  plain text"), (2, "▁ is not a space"), (3, None)], DOCS)
+    assert {r.doc_id: r.exact for r in corpus_pipeline.encoded(spark, docs, "").collect()} == {1: True, 2: False, 3: True}

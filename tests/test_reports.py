@@ -91,3 +91,23 @@ def test_csv_export_keeps_texts(spark, tmp_path):
     (tmp_path / "export.csv").write_bytes('a,b\n" x, ""y""\r\nz ",\n"", back\\slash \n'.encode())
     got = campaigns.ingest_campaign_csv(spark, str(tmp_path / "export.csv"), str(tmp_path / "out"))
     assert [tuple(r) for r in got.collect()] == [(' x, "y"\r\nz ', None), ("", " back\\slash ")]
+
+
+def test_naive_bayes_sends_no_vocabulary_to_every_task(spark):
+    texts = ["good fine", "good good", "bad poor", "bad bad dull", "fine dull", "good", "poor bad"]  # made-up reviews
+    rows = [(i, int("good" in t), i % 3, t.split()) for i, t in enumerate(texts)]
+    found = reviews.naive_bayes_fold_accuracy(spark.createDataFrame(rows, "review_id long, label int, fold int, words array<string>"))
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+    def right(row):
+        train = [r for r in rows if r[2] != row[2]]
+        known = {w for r in train for w in r[3]}
+        score = {}
+        for label in (0, 1):
+            own = [r for r in train if r[1] == label]
+            seen = [w for r in own for w in r[3]]
+            score[label] = math.log(len(own) / len(train)) + sum(math.log((seen.count(w) + 1) / (len(seen) + len(known))) for w in row[3] if w in known)
+        return (score[1] > score[0]) == bool(row[1])
+
+    expected = {f: [right(r) for r in rows if r[2] == f] for f in range(3)}
+    assert {r.fold: (r.n_test, r.accuracy) for r in found.collect()} == {f: (len(x), pytest.approx(sum(x) / len(x))) for f, x in expected.items()}

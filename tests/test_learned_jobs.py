@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from atelier.operators import clustering
 from atelier.operators.percentiles import percentile
 from atelier.plans import documents, embeddings, graphs, margins, regression
 
@@ -69,6 +70,21 @@ def test_topics_never_get_worse_and_beat_a_single_one(spark):
     assert losses[-1] < documents.kl_topics(spark, table, 1, 20, 12)[1][-1]
 
 
+def test_kmeans_runs_side_by_side_equal_single_ones(spark, monkeypatch):
+    points = np.random.default_rng(4).normal(size=(300, 3))
+    table = spark.createDataFrame([(p.tolist(),) for p in points], "vec array<double>").repartition(5).persist()
+    starts = [points[i:i + 4].tolist() for i in (0, 50, 100)]
+    single = [clustering.lloyd(table, "vec", start) for start in starts]
+    passes = []
+    sums = clustering.LA.partition_sums
+    monkeypatch.setattr(clustering.LA, "partition_sums", lambda *args: passes.append(1) or sums(*args))
+    together = clustering.lloyd_runs(table, "vec", starts)
+    assert together == single and len(passes) == max(rounds for _, rounds in single)
+    for centres, _ in together:
+        near = ((points[:, None] - np.array(centres)) ** 2).sum(axis=2).argmin(axis=1)
+        assert np.allclose([points[near == c].mean(axis=0) for c in range(4)], centres)
+
+
 def test_communities_find_planted_groups(spark, tmp_path):
     edges = [(10 * g + a, 10 * g + b) for g in range(10) for a in range(8) for b in range(a)] + [(10 * g, 10 * g + 11) for g in range(9)]
     spark.createDataFrame(edges + [(500, 500)], "user_from long, user_to long").write.parquet(f"{tmp_path}/friendships.parquet")

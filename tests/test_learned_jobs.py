@@ -70,6 +70,18 @@ def test_topics_never_get_worse_and_beat_a_single_one(spark):
     assert losses[-1] < documents.kl_topics(spark, table, 1, 20, 12)[1][-1]
 
 
+def test_a_round_of_factorization_visits_the_documents_once(spark, tmp_path, monkeypatch):
+    rows = [(i, [i % 2, 2 + i % 2], [1.0, 0.5]) for i in range(40)] + [(40, [], [])]
+    table = spark.createDataFrame(rows, "doc_id long, at array<int>, x array<double>")
+    read = []
+    sums = documents.LA.partition_sums
+    monkeypatch.setattr(documents.LA, "partition_sums", lambda df, fn, size: read.append(df.columns) or sums(df, fn, size))
+    topics, losses = documents.nmf(spark, table, 2, 4, 30, str(tmp_path))
+    assert read == [["sums"]] * 30  # never the documents' terms again
+    assert (topics >= 0).all() and all(b <= a + 1e-9 for a, b in zip(losses, losses[1:], strict=False))
+    assert losses[-1] < 1e-3  # two sorts of documents, two topics
+
+
 def test_kmeans_runs_side_by_side_equal_single_ones(spark, monkeypatch):
     points = np.random.default_rng(4).normal(size=(300, 3))
     table = spark.createDataFrame([(p.tolist(),) for p in points], "vec array<double>").repartition(5).persist()

@@ -82,6 +82,15 @@ def test_a_round_of_factorization_visits_the_documents_once(spark, tmp_path, mon
     assert losses[-1] < 1e-3  # two sorts of documents, two topics
 
 
+def test_a_round_of_kl_topics_visits_the_documents_once(spark, monkeypatch):
+    table = spark.createDataFrame([([i % 2, 2 + i % 2], [1.0, 0.5]) for i in range(40)], "at array<int>, x array<double>")
+    read = []
+    sums = documents.LA.partition_sums
+    monkeypatch.setattr(documents.LA, "partition_sums", lambda df, fn, size: read.append(df.columns) or sums(df, fn, size))
+    documents.kl_topics(spark, table, 2, 4, 3)
+    assert read == [["sums"]] * 3
+
+
 def test_kmeans_runs_side_by_side_equal_single_ones(spark, monkeypatch):
     points = np.random.default_rng(4).normal(size=(300, 3))
     table = spark.createDataFrame([(p.tolist(),) for p in points], "vec array<double>").repartition(5).persist()

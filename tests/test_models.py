@@ -47,6 +47,19 @@ def test_knn_join_small_blocks_and_groups(spark):
     assert len(got) == 60 * 4
 
 
+def test_knn_join_blocks_meet_in_separate_tasks(spark):
+    X = np.random.default_rng(4).normal(size=(50, 3))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(X)], "id long, vec array<double>")
+    near = knn_join(df.select(F.col("id").alias("qid"), "vec"), df.select(F.col("id").alias("pid"), "vec"), 3, exclude_self=True, block_rows=8)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {(r["qid"], r["rank"]): r["pid"] for r in near.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    distance = ((X[:, None] - X) ** 2).sum(axis=2)
+    assert got == {(i, rank): j for i in range(50) for rank, j in enumerate(np.argsort(distance[i])[1:4], start=1)}
+
+
 def test_least_squares_matches_numpy(spark, medium):
     rows = G.least_squares(spark, medium).collect()
     coef = np.array(rows[0]["coefficients"])

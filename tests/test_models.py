@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from atelier.functions.geo import vincenty_m
+from atelier.operators import neural as NN
 from atelier.operators import relational as R
 from atelier.operators.knn import knn_join
 from atelier.plans import embeddings as E
@@ -136,3 +137,20 @@ def test_majority_vote_tie_rules(spark):
     nb = spark.createDataFrame(rows, "vec_id long, label int, rank int, n_label int, distance double")
     got = {r["vec_id"]: r["prediction"] for r in E.majority_vote(nb).collect()}
     assert got == {1: 3, 2: 4}
+
+
+def test_network_reads_its_rows_once(spark):
+    X = np.random.default_rng(2).normal(size=(40, 3)) * [1, 0, 1]
+    df = spark.createDataFrame([(v.tolist(), int(v[0] > 0)) for v in X], "x array<double>, y int").coalesce(1)
+    read = spark.sparkContext.accumulator(0)
+
+    def target(pdf):
+        read.add(len(pdf))
+        return pdf["y"].to_numpy()
+
+    acts = ["relu", "linear"]
+    params, history = NN.train(df, "x", target, [3, 4, 2], acts, "softmax", epochs=3, seed=1)
+    assert read.value == 40
+    total, _ = NN.loss_and_grad(X, (X[:, 0] > 0).astype(int), NN.init_params([3, 4, 2], 1), acts, "softmax")
+    assert history[0] == pytest.approx(total / 40)
+    assert history[2] < history[0]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from atelier.functions.geo import vincenty_m
+from atelier.operators import knn as K
 from atelier.operators import neural as NN
 from atelier.operators import relational as R
 from atelier.operators.knn import knn_join
@@ -61,6 +62,38 @@ def test_knn_join_blocks_meet_in_separate_tasks(spark):
     assert got == {(i, rank): j for i in range(50) for rank, j in enumerate(np.argsort(distance[i])[1:4], start=1)}
 
 
+def test_knn_join_sends_queries_only_where_a_nearer_point_can_be(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(K, "work_dir", lambda *_: str(tmp_path))
+    draw = np.random.default_rng(5)
+    X = np.zeros((400, 40))  # ten groups that share no dimension, and a few copies
+    for i in range(400):
+        X[i, i % 10 * 4:i % 10 * 4 + 3] = -100 - draw.integers(0, 9, 3)
+    df = spark.createDataFrame([(f"m{i:03}", v.tolist(), i % 3) for i, v in enumerate(X)], "id string, vec array<double>, grp long")
+    heard = F.map_filter(F.map_from_arrays(F.sequence(F.lit(0), F.lit(39)), "vec"), lambda place, value: value != 0)
+    near = knn_join(df.select(F.col("id").alias("qid"), heard.alias("vec"), "grp"), df.select(F.col("id").alias("pid"), heard.alias("vec"), "grp"), 4,
+                    exclude_group=True, block_rows=45)
+    got = {(r["qid"], r["rank"]): (r["pid"], r["distance"]) for r in near.collect()}
+    squared = ((X[:, None] - X) ** 2).sum(axis=2)
+    squared[np.arange(400)[:, None] % 3 == np.arange(400) % 3] = np.inf
+    assert got == {(f"m{i:03}", rank): (f"m{j:03}", math.sqrt(squared[i, j]))
+                   for i in range(400) for rank, j in enumerate(np.argsort(squared[i], kind="stable")[:4], start=1)}
+    assert spark.read.parquet(f"{tmp_path}/again").count() == 0
+
+
+def test_knn_join_finds_the_nearest_among_many_equal_vectors(spark):
+    rows = [(i, [1.0, 0.0] if i < 90 else [float(i % 5), 2.0], i % 2 if i < 80 else 2) for i in range(120)]
+    df = spark.createDataFrame(rows, "id long, vec array<double>, grp long")
+    X, g = np.array([r[1] for r in rows]), np.array([r[2] for r in rows])
+    for grouped in (False, True):
+        more = ["grp"] if grouped else []
+        near = knn_join(df.select(F.col("id").alias("qid"), "vec", *more), df.select(F.col("id").alias("pid"), "vec", *more), 3,
+                        exclude_self=not grouped, exclude_group=grouped, block_rows=5)
+        squared = ((X[:, None] - X) ** 2).sum(axis=2)
+        squared[g[:, None] == g if grouped else np.eye(120, dtype=bool)] = np.inf
+        assert {(r["qid"], r["rank"]): r["pid"] for r in near.collect()} == {
+            (i, rank): j for i in range(120) for rank, j in enumerate(np.argsort(squared[i], kind="stable")[:3], start=1)}
+
+
 def test_least_squares_matches_numpy(spark, medium):
     rows = G.least_squares(spark, medium).collect()
     coef = np.array(rows[0]["coefficients"])
